@@ -36,12 +36,15 @@ def trimmed(col: Column | str) -> Column:
 def parse_reading_time(col: Column | str) -> Column:
     """Reading time as local ``timestamp_ntz``; NULL when not an accepted form.
 
-    The date part must be a real calendar date; a date alone means midnight.
+    One regular-expression test checks the shape; the date and clock parts then
+    sit at fixed positions. The date must be a real calendar date; a date alone
+    means midnight.
     """
     text = _c(col)
-    day = F.regexp_extract(text, READING_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, READING_TIME_PATTERN, 2)
-    normal = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
+    clock = F.when(F.substring(text, 11, 1).isin(" ", "T"), F.substring(text, 12, 8)).otherwise(
+        F.lit("00:00:00")
+    )
+    normal = F.concat(F.substring(text, 1, 10), F.lit(" "), clock)
     return F.when(text.rlike(READING_TIME_PATTERN), normal.try_cast("timestamp_ntz"))
 
 
@@ -77,3 +80,42 @@ def parse_iso_date(col: Column | str) -> Column:
 def leading_date(col: Column | str) -> Column:
     """The date at the start of a reading-time text, for date-only checks."""
     return F.to_date(parse_reading_time(col))
+
+
+# ---- the same rules as SQL expression text ---------------------------------
+# Large per-document expressions are written as SQL text and parsed once on
+# the JVM side, instead of being assembled from thousands of Column calls.
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TIME = sql_literal(READING_TIME_PATTERN)
+_DECIMAL = sql_literal(DECIMAL_PATTERN)
+_EDGE_SPACE = sql_literal(r"^\s+|\s+$")
+
+
+def trimmed_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_EDGE_SPACE}, '')"
+
+
+def reading_time_sql(x: str) -> str:
+    """SQL text of :func:`parse_reading_time` applied to expression ``x``."""
+    return (
+        f"CASE WHEN {x} RLIKE {_TIME} THEN try_cast(concat(substring({x}, 1, 10), ' ', "
+        f"CASE WHEN substring({x}, 11, 1) IN (' ', 'T') THEN substring({x}, 12, 8) ELSE '00:00:00' END) "
+        f"AS TIMESTAMP_NTZ) END"
+    )
+
+
+def number_sql(x: str) -> str:
+    """SQL text of :func:`parse_number` applied to expression ``x``."""
+    t = trimmed_sql(x)
+    return f"CASE WHEN {t} RLIKE {_DECIMAL} THEN try_cast({t} AS DOUBLE) END"
+
+
+def is_number_sql(x: str) -> str:
+    """SQL text of :func:`is_number_text` applied to expression ``x``."""
+    t = trimmed_sql(x)
+    return f"({t} RLIKE {_DECIMAL} OR lower({t}) = 'nan')"

@@ -9,16 +9,19 @@ plan. Default settings follow the stored configuration 1 and year 2026.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearscore import config as cfg
 from wearscore.operators import daily as daily_ops
 from wearscore.operators import heart as heart_ops
+from wearscore.operators import payload as payload_ops
 from wearscore.operators import profiles as profile_ops
 from wearscore.operators import readings as reading_ops
 from wearscore.plans import reports
 from wearscore.operators import sleep as sleep_ops
 from wearscore.operators import windows as window_ops
 from wearscore.plans import daily_features as daily_plan
+from wearscore.plans import messages as message_plan
 from wearscore.plans import scoring as scoring_plan
 from wearscore.series import FIRST_SERIES, STATS_SERIES
 from wearscore.sources.tables import Tables
@@ -273,3 +276,68 @@ def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return reports.coverage_report(t, _config(t))
 
+
+
+# ---- upload messages ------------------------------------------------------
+
+def _messages(t: Tables) -> DataFrame:
+    return t.feed_messages
+
+
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload records that are not usable messages, with the reason."""
+    return payload_ops.quarantine_bad_messages(_messages(_tables(spark, tables_dir)))
+
+
+def split_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user document of each upload message, document as JSON text."""
+    users = payload_ops.split_users(_messages(_tables(spark, tables_dir)))
+    return users.select("msg_id", "user_pos", "userid", F.to_json("doc").alias("doc"))
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of each user document before scoring."""
+    return payload_ops.validate_users(payload_ops.split_users(_messages(_tables(spark, tables_dir))))
+
+
+def unnest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long rows of the seven activity series of each valid user document."""
+    return payload_ops.unnest_series(payload_ops.split_users(_messages(_tables(spark, tables_dir))))
+
+
+def message_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily feature table of each valid user document in the upload messages."""
+    return message_plan.message_daily_features(_messages(_tables(spark, tables_dir)), DEFAULT_AS_OF_YEAR)
+
+
+def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every user document of every upload message under config 1."""
+    t = _tables(spark, tables_dir)
+    return message_plan.score_messages(_messages(t), _config(t))
+
+
+def score_messages_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every user document under the network configuration 2."""
+    t = _tables(spark, tables_dir)
+    return message_plan.score_messages(_messages(t), _config(t, 2))
+
+
+def score_messages_float32(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-precision score of every user document under config 1."""
+    t = _tables(spark, tables_dir)
+    return message_plan.score_messages(_messages(t), _config(t), precision="float")
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-document data-quality warnings of message scoring, plus bad messages."""
+    t = _tables(spark, tables_dir)
+    return message_plan.quality_report(_messages(t), _config(t))
+
+
+def latest_result_per_userid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each userid, the result of their most recent upload message."""
+    t = _tables(spark, tables_dir)
+    results = message_plan.score_messages(_messages(t), _config(t))
+    return message_plan.latest_result_per_userid(results, _messages(t)).select(
+        "userid", "msg_id", "user_pos", "status", "fas", "timestamp"
+    )

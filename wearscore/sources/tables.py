@@ -155,11 +155,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small or unsplittable file is scanned by one task, so the per-row parsing
+    that follows would run on one core. Such an input is redistributed
+    round-robin over all cores first. A large input already has at least as
+    many scan splits as cores and is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one flat table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+# Tables whose rows go through per-row parsing heavy enough to want every core.
+SPREAD_TABLES = ("activity_readings", "heart_days", "sleep_logs", "feed_messages")
+
+
 class Tables:
     """The flat tables of one folder, read lazily and at most once per object."""
 
@@ -172,5 +190,8 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.dir, name)
+            df = read_table(self.spark, self.dir, name)
+            if name in SPREAD_TABLES:
+                df = spread_small_input(df)
+            self._cache[name] = df
         return self._cache[name]
