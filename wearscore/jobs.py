@@ -24,7 +24,11 @@ from wearscore.plans import daily_features as daily_plan
 from wearscore.plans import messages as message_plan
 from wearscore.plans import scoring as scoring_plan
 from wearscore.series import FIRST_SERIES, STATS_SERIES
-from wearscore.sources.tables import Tables
+from wearscore.sources.tables import Tables, table_path
+from wearscore.streaming import daily as stream_daily
+from wearscore.streaming import messages as stream_messages
+from wearscore.streaming import sources as stream_sources
+from wearscore.streaming import state
 
 DEFAULT_CONFIG_ID = 1
 DEFAULT_AS_OF_YEAR = 2026
@@ -341,3 +345,97 @@ def latest_result_per_userid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_plan.latest_result_per_userid(results, _messages(t)).select(
         "userid", "msg_id", "user_pos", "status", "fas", "timestamp"
     )
+
+
+# ---- streams and incremental tables -----------------------------------------
+# Each of these runs its streaming query (or batch merges) to completion over
+# the input present now, in a fresh folder under the session's shared
+# checkpoint folder, and returns the stored result.
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A file stream of one table, whether stored as a single file or a folder."""
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return stream_sources.table_stream(spark, tables_dir, name, file_glob=f"{name}.parquet")
+    return stream_sources.table_stream(spark, path, name)
+
+
+def read_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload record delivered once, from the earliest offset."""
+    root = state.new_state_dir(spark, "messages")
+    query = stream_messages.deliver_messages(
+        _stream_of(spark, tables_dir, "feed_messages"), f"{root}/out", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return state.read_batches(
+        spark, f"{root}/out",
+        "msg_id string, kafka_partition int, kafka_offset bigint, msg_ts timestamp_ntz, value string",
+    )
+
+
+def _score_stream_run(spark: SparkSession, tables_dir: str) -> str:
+    t = _tables(spark, tables_dir)
+    root = state.new_state_dir(spark, "scoring")
+    query = stream_messages.score_message_stream(
+        _stream_of(spark, tables_dir, "feed_messages"), _config(t), f"{root}/out", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return f"{root}/out"
+
+
+def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of scoring the upload messages as a stream, one row per user document."""
+    return stream_messages.stream_results(spark, _score_stream_run(spark, tables_dir))
+
+
+def write_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON result array written for each usable upload message by the stream."""
+    return stream_messages.stream_packed(spark, _score_stream_run(spark, tables_dir))
+
+
+def _store(spark: SparkSession, tables_dir: str, with_scores: bool) -> stream_daily.DailyFeatureStore:
+    t = _tables(spark, tables_dir)
+    root = state.new_state_dir(spark, "daily")
+    # One bucket per shuffle partition: the cluster's chosen parallelism.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return stream_daily.DailyFeatureStore(
+        t, f"{root}/store", DEFAULT_AS_OF_YEAR, config=_config(t) if with_scores else None,
+        buckets=buckets,
+    )
+
+
+def _run_store_stream(spark: SparkSession, tables_dir: str, store: stream_daily.DailyFeatureStore) -> None:
+    query = stream_daily.maintain_daily_features(
+        _stream_of(spark, tables_dir, "activity_readings"), store, f"{store.root}/checkpoint"
+    )
+    query.awaitTermination()
+
+
+def stream_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feature table maintained from the readings read as a stream."""
+    store = _store(spark, tables_dir, with_scores=False)
+    _run_store_stream(spark, tables_dir, store)
+    return store.daily()
+
+
+def stream_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest scores kept current while the readings stream in."""
+    store = _store(spark, tables_dir, with_scores=True)
+    _run_store_stream(spark, tables_dir, store)
+    return store.scores()
+
+
+UPSERT_PERIOD = "week"
+
+
+def upsert_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily table after merging the readings batch by batch, oldest first.
+
+    Readings are grouped into batches by the calendar period of ingested_at
+    (:data:`UPSERT_PERIOD`); each batch is merged as an upsert.
+    """
+    store = _store(spark, tables_dir, with_scores=False)
+    readings = _tables(spark, tables_dir).activity_readings
+    stream_daily.upsert_by_ingestion(store, readings, UPSERT_PERIOD)
+    return store.daily()

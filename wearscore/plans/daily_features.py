@@ -41,12 +41,16 @@ SLEEP_CARRY = sleep_columns()
 def join_daily(long: DataFrame, heart: DataFrame | None, sleep: DataFrame | None,
                keys: Sequence[str] = ("user_id",),
                needed: Iterable[str] | None = None,
-               first_rule: str = "first") -> DataFrame:
+               first_rule: str = "first",
+               heart_daily: DataFrame | None = None,
+               sleep_daily: DataFrame | None = None) -> DataFrame:
     """Left-join series, heart and sleep summaries onto each key's calories days.
 
     ``long``: long readings; ``heart``: heart objects; ``sleep``: sleep logs
     carrying the :data:`SLEEP_CARRY` columns. ``needed`` limits the output to
     those feature columns and skips joins none of them needs.
+    ``heart_daily`` / ``sleep_daily`` are the per-day summaries (see
+    :func:`heart_summaries`, :func:`sleep_summaries`) when already computed.
     """
     keys = list(keys)
     wanted = list(joined_columns()) if needed is None else [
@@ -55,12 +59,16 @@ def join_daily(long: DataFrame, heart: DataFrame | None, sleep: DataFrame | None
     wide = daily_series_wide(long, keys, first_rule)
     spine = calendar(wide.filter(F.col("has_spine")).select(*keys, "day"), keys)
     out = spine.join(wide, [*keys, "day"], "left")
-    if heart is not None and any(c in HEART_COLUMNS for c in wanted):
-        h = daily_heart_rate(heart, keys).select(*keys, "day", *HEART_COLUMNS)
-        out = out.join(h, [*keys, "day"], "left")
-    if sleep is not None and any(c in SLEEP_CARRY for c in wanted):
-        s = main_sleep(sleep, keys, carry=SLEEP_CARRY).select(*keys, "day", *SLEEP_CARRY)
-        out = out.join(s, [*keys, "day"], "left")
+    if any(c in HEART_COLUMNS for c in wanted):
+        if heart_daily is None and heart is not None:
+            heart_daily = heart_summaries(heart, keys)
+        if heart_daily is not None:
+            out = out.join(heart_daily, [*keys, "day"], "left")
+    if any(c in SLEEP_CARRY for c in wanted):
+        if sleep_daily is None and sleep is not None:
+            sleep_daily = sleep_summaries(sleep, keys)
+        if sleep_daily is not None:
+            out = out.join(sleep_daily, [*keys, "day"], "left")
     present = set(out.columns)
     return out.select(
         *keys,
@@ -72,6 +80,18 @@ def join_daily(long: DataFrame, heart: DataFrame | None, sleep: DataFrame | None
     )
 
 
+def heart_summaries(heart: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One heart-rate summary row per key and day, from heart objects."""
+    keys = list(keys)
+    return daily_heart_rate(heart, keys).select(*keys, "day", *HEART_COLUMNS)
+
+
+def sleep_summaries(sleep: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The main sleep's columns per key and day, from sleep logs."""
+    keys = list(keys)
+    return main_sleep(sleep, keys, carry=SLEEP_CARRY).select(*keys, "day", *SLEEP_CARRY)
+
+
 def attach_profile(daily: DataFrame, profile: DataFrame,
                    keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Repeat each key's five profile values on every one of its days."""

@@ -195,3 +195,17 @@ class Tables:
                 df = spread_small_input(df)
             self._cache[name] = df
         return self._cache[name]
+
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same folder with some tables given as DataFrames instead.
+
+        Incremental jobs use this to run the batch plans over a slice of a
+        table (the readings of the accounts a batch touched) without copying it.
+        """
+        out = Tables(self.spark, self.dir)
+        out._cache.update(self._cache)
+        for name, df in tables.items():
+            if name not in SCHEMAS:
+                raise KeyError(name)
+            out._cache[name] = df
+        return out
