@@ -77,3 +77,30 @@ def assert_same(spark_df, con, sql: str, keys: list[str], rel: float = 1e-9) ->
                 bad.append((k, c, g[c], w[c]))
     assert not bad, f"{len(bad)} differing values, e.g. {bad[:5]}"
     return len(want)
+
+
+def _keyed(df, keys: list[str]) -> dict:
+    out = {}
+    for r in df.collect():
+        row = {c: _norm(r[c]) for c in df.columns}
+        k = tuple(row[c] for c in keys)
+        assert k not in out, f"key {k} repeated"
+        out[k] = row
+    return out
+
+
+def assert_frames_equal(got_df, want_df, keys: list[str], rel: float = 1e-9) -> int:
+    """Two Spark results hold the same rows, matched by ``keys``, values within ``rel``."""
+    got = _keyed(got_df, keys)
+    want = _keyed(want_df, keys)
+    missing = set(want) - set(got)
+    extra = set(got) - set(want)
+    assert not missing and not extra, f"missing {sorted(missing)[:5]} extra {sorted(extra)[:5]}"
+    bad = [
+        (k, c, got[k][c], w[c])
+        for k, w in want.items()
+        for c in w
+        if not _close(got[k].get(c), w[c], rel)
+    ]
+    assert not bad, f"{len(bad)} differing values, e.g. {bad[:5]}"
+    return len(want)

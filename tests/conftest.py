@@ -44,3 +44,14 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return str(data_root() / "sf0.001")
+
+
+@pytest.fixture
+def scratch(tmp_path) -> str:
+    """A fresh folder for one test's stream checkpoints and stored tables."""
+    return str(tmp_path)
