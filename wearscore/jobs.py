@@ -22,6 +22,8 @@ from wearscore.operators import sleep as sleep_ops
 from wearscore.operators import windows as window_ops
 from wearscore.plans import daily_features as daily_plan
 from wearscore.plans import messages as message_plan
+from wearscore.plans import publish as publish_plan
+from wearscore.sources import message_files
 from wearscore.plans import scoring as scoring_plan
 from wearscore.series import FIRST_SERIES, STATS_SERIES
 from wearscore.sources.tables import Tables, table_path
@@ -439,3 +441,22 @@ def upsert_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _tables(spark, tables_dir).activity_readings
     stream_daily.upsert_by_ingestion(store, readings, UPSERT_PERIOD)
     return store.daily()
+
+
+# ---- message files and publishing -------------------------------------------
+
+def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat tables as upload messages of ten user documents each."""
+    return publish_plan.publish_messages(_tables(spark, tables_dir))
+
+
+def scan_message_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per JSON upload file of ``folder``: file name as msg_id, whole content."""
+    return message_files.scan_message_files(spark, folder)
+
+
+def score_message_folder(spark: SparkSession, folder: str, tables_dir: str,
+                         config_id: int = DEFAULT_CONFIG_ID) -> DataFrame:
+    """Scores of every upload file of ``folder``, with the configuration from ``tables_dir``."""
+    config = _config(_tables(spark, tables_dir), config_id)
+    return message_plan.score_message_files(message_files.scan_message_files(spark, folder), config)

@@ -194,3 +194,33 @@ def merge_latest_results(stored: DataFrame, batch_latest: DataFrame) -> DataFram
         "userid", "r.msg_id", "r.user_pos", "r.status", "r.fas", "r.timestamp",
         "r.msg_ts", "r.kafka_offset", "r.kafka_partition",
     )
+
+
+def score_message_files(files: DataFrame, config: ModelConfig, precision: str = "double") -> DataFrame:
+    """file, user_pos, userid, status, fas, timestamp for every array element of every file.
+
+    ``files`` holds (msg_id, value) with the file name as msg_id; files that
+    are not messages give no rows (see :func:`quarantine_message_files`).
+    """
+    from wearscore.sources.message_files import as_messages
+
+    return score_messages(as_messages(files), config, precision).withColumnRenamed("msg_id", "file")
+
+
+def quarantine_message_files(files: DataFrame) -> DataFrame:
+    """Files whose content is not a message: file, reason, value_length."""
+    from wearscore.operators.payload import quarantine_bad_messages
+    from wearscore.sources.message_files import as_messages
+
+    return quarantine_bad_messages(as_messages(files)).withColumnRenamed("msg_id", "file")
+
+
+def write_results_per_file(results: DataFrame, folder: str) -> None:
+    """One result folder per input file (``file=<name>``), as JSON lines in element order."""
+    (
+        results.repartition("file")
+        .sortWithinPartitions("file", "user_pos")
+        .write.mode("overwrite")
+        .partitionBy("file")
+        .json(folder)
+    )
