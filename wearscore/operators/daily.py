@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearscore.operators.readings import series_name
@@ -105,6 +105,37 @@ def calendar(spine_days: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataF
     return ranges.select(*keys, F.explode(F.sequence("first", "last")).alias("day"))
 
 
+def calendar_days(wide: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Every date from each key's first to last spine day, with the day's summaries.
+
+    Equal to left-joining :func:`daily_series_wide` onto the :func:`calendar`
+    of its spine days, but in one branch over ``wide``: a window per key gives
+    the first and last spine day and the next day with data, and each row
+    explodes into itself plus the empty days up to that next day. So the
+    readings are aggregated once (a join back onto a second, pruned copy of
+    the aggregate would scan and parse them again).
+    """
+    keys = list(keys)
+    per_key = Window.partitionBy(*keys)
+    spine_day = F.when(F.col("has_spine"), F.col("day"))
+    framed = wide.filter(F.col("day").isNotNull()).select(
+        "*",
+        F.min(spine_day).over(per_key).alias("_first"),
+        F.max(spine_day).over(per_key).alias("_last"),
+        F.lead("day").over(per_key.orderBy("day")).alias("_next"),
+    )
+    inside = framed.filter(F.col("day").between(F.col("_first"), F.col("_last")))
+    gap_end = F.least(F.coalesce(F.date_sub("_next", 1), F.col("_last")), F.col("_last"))
+    days = F.when(gap_end > F.col("day"), F.sequence("day", gap_end)).otherwise(F.array("day"))
+    exploded = inside.select("*", F.posexplode(days).alias("_i", "_day"))
+    values = [c for c in wide.columns if c not in (*keys, "day")]
+    return exploded.select(
+        *keys,
+        F.col("_day").alias("day"),
+        *[F.when(F.col("_i") == 0, F.col(c)).alias(c) for c in values],
+    )
+
+
 def fill_calendar(long: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Calendar rows of every key with calories readings, gaps included.
 

@@ -4,7 +4,8 @@ Plan shape (keys = ``[user_id]`` for tables, ``[msg_id, user_pos]`` for messages
 
 * readings -> one ``groupBy(keys, day)`` for all seven series (conditional
   aggregation instead of one join per series);
-* calendar -> each key's first..last calories day, exploded;
+* calendar -> each key's first..last calories day, from a window over the
+  daily aggregate (no second pass over the readings);
 * heart, sleep -> one row per key and day each;
 * left joins on ``(keys, day)``: the three daily aggregates are hash-partitioned
   on the same keys, so the sort-merge joins reuse their partitioning;
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearscore.operators.daily import calendar, daily_series_wide, long_readings
+from wearscore.operators.daily import calendar_days, daily_series_wide, long_readings
 from wearscore.operators.heart import daily_heart_rate, heart_objects
 from wearscore.operators.profiles import current_profiles, profile_features
 from wearscore.operators.readings import cast_readings
@@ -56,9 +57,7 @@ def join_daily(long: DataFrame, heart: DataFrame | None, sleep: DataFrame | None
     wanted = list(joined_columns()) if needed is None else [
         c for c in joined_columns() if c in set(needed)
     ]
-    wide = daily_series_wide(long, keys, first_rule)
-    spine = calendar(wide.filter(F.col("has_spine")).select(*keys, "day"), keys)
-    out = spine.join(wide, [*keys, "day"], "left")
+    out = calendar_days(daily_series_wide(long, keys, first_rule), keys)
     if any(c in HEART_COLUMNS for c in wanted):
         if heart_daily is None and heart is not None:
             heart_daily = heart_summaries(heart, keys)

@@ -131,13 +131,15 @@ def format_fas(fas) -> "F.Column":
     return F.when(fas.isNull() | F.isnan(fas), F.lit("nan")).when(text.contains("E"), plain).otherwise(text)
 
 
-def pack_results(messages: DataFrame, scored: DataFrame) -> DataFrame:
+def pack_results(messages: DataFrame, scored: DataFrame, usable: DataFrame | None = None) -> DataFrame:
     """One JSON result array per usable message, elements in input order.
 
     Each element is {userid, fas, timestamp}: userid echoed as in the input
     (null when absent), fas as plain decimal text and timestamp as
     'YYYY-MM-DD 00:00:00', both 'nan' when the user is rejected. Empty
     messages give '[]'; messages that are not arrays give no record.
+    ``usable`` (msg_id of the usable messages) saves a second parse when the
+    caller has already classified the messages.
     """
     element = F.struct(
         F.col("user_pos"),
@@ -153,7 +155,8 @@ def pack_results(messages: DataFrame, scored: DataFrame) -> DataFrame:
         return F.concat(F.lit('{"userid": '), x["u"], F.lit(", "), F.substring(rest, 2, 1 << 30))
 
     as_json = F.concat(F.lit("["), F.array_join(F.transform("els", element_json), ", "), F.lit("]"))
-    usable = classify_messages(messages).filter(F.col("reason").isNull()).select("msg_id")
+    if usable is None:
+        usable = classify_messages(messages).filter(F.col("reason").isNull()).select("msg_id")
     return usable.join(packed.select("msg_id", as_json.alias("result")), "msg_id", "left").select(
         "msg_id", F.coalesce("result", F.lit("[]")).alias("result")
     )

@@ -18,11 +18,13 @@ Outputs of one run, under ``out_dir``:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearscore.config import ModelConfig
-from wearscore.operators.payload import quarantine_bad_messages
+from wearscore.operators.payload import classify_messages
 from wearscore.plans.messages import RESULT_COLUMNS, message_daily, pack_results, score_documents
+from wearscore.sources.tables import spread_small_input
 from wearscore.streaming.state import read_batches, write_batch
 
 MESSAGE_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "msg_ts", "value"]
@@ -67,19 +69,27 @@ def score_message_stream(stream: DataFrame, config: ModelConfig, out_dir: str, c
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.select("msg_id", "kafka_partition", "kafka_offset", "msg_ts", "value")
+        # A micro-batch of few files or topic partitions arrives in few splits;
+        # spread it over the cores before the per-message parsing.
+        messages = spread_small_input(batch.select(*MESSAGE_COLUMNS))
         scored = score_documents(message_daily(messages, config.as_of_year), config, precision).persist()
+        # One more parse per batch classifies every record for both the quarantine and the packing.
+        reasons = classify_messages(messages).select(
+            "msg_id", "reason", F.length("value").cast("int").alias("value_length")
+        ).persist()
         try:
             write_batch(scored.select(*RESULT_COLUMNS), f"{out_dir}/results", batch_id)
-            packed = pack_results(messages, scored)
+            usable = reasons.filter(F.col("reason").isNull()).select("msg_id")
+            packed = pack_results(messages, scored, usable)
             write_batch(packed, f"{out_dir}/packed", batch_id)
-            write_batch(quarantine_bad_messages(messages), f"{out_dir}/quarantine", batch_id)
+            write_batch(reasons.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
             if brokers and out_topic:
                 packed.selectExpr("msg_id AS key", "result AS value").write.format("kafka").option(
                     "kafka.bootstrap.servers", brokers
                 ).option("topic", out_topic).save()
         finally:
             scored.unpersist()
+            reasons.unpersist()
 
     return _start(stream, handle, checkpoint, available_now, processing_time)
 
