@@ -48,11 +48,6 @@ def parse_reading_time(col: Column | str) -> Column:
     return F.when(text.rlike(READING_TIME_PATTERN), normal.try_cast("timestamp_ntz"))
 
 
-def is_nan_text(col: Column | str) -> Column:
-    """True for the text 'NaN' in any letter case (after trimming)."""
-    return F.lower(trimmed(col)) == "nan"
-
-
 def is_number_text(col: Column | str) -> Column:
     """True when the trimmed text is a decimal number or 'NaN' in any case."""
     t = trimmed(col)
@@ -77,11 +72,6 @@ def parse_iso_date(col: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
-def leading_date(col: Column | str) -> Column:
-    """The date at the start of a reading-time text, for date-only checks."""
-    return F.to_date(parse_reading_time(col))
-
-
 # ---- the same rules as SQL expression text ---------------------------------
 # Large per-document expressions are written as SQL text and parsed once on
 # the JVM side, instead of being assembled from thousands of Column calls.

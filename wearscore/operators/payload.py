@@ -90,15 +90,27 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     A JSON array is a message; '{}' and the JSON string '""' are empty
     messages. Other JSON values are ``not_array``; text that does not parse
     (empty, truncated) is ``not_json``. Surrounding white space does not matter.
-    The parsed variant is its own column, so each value is parsed once.
+    Text after the JSON value makes it ``not_json`` too. The parser would stop
+    before such text, so the value is parsed inside an object that ends with the
+    value's own hash. The parsed variant is its own column, so each value is
+    parsed once.
+
+    The parser refuses objects that repeat a key. Then the array's elements are
+    parsed one by one, and only the documents that repeat a key become JSON null.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json("value"))
-    v = F.col("_v")
-    arr = F.try_variant_get(v, "$", "array<variant>")
+    mark = F.xxhash64("value")
+    framed = F.concat(F.lit('{"v":'), F.col("value"), F.lit(',"end":'), mark.cast("string"), F.lit("}"))
+    parsed = messages.withColumn("_framed", framed).withColumn("_v", F.try_parse_json("_framed"))
+    single = F.from_json(F.when(F.col("_v").isNull(), F.col("_framed")), "v array<string>, end bigint")
+    parsed = parsed.withColumn("_single", single)
+    v = F.when(F.try_variant_get("_v", "$.end", "bigint") == mark, F.try_variant_get("_v", "$.v", "variant"))
+    one_by_one = F.when(F.col("_single.end") == mark, F.transform(
+        "_single.v", lambda doc: F.coalesce(F.try_parse_json(doc), F.parse_json(F.lit("null")))))
+    arr = F.coalesce(F.try_variant_get(v, "$", "array<variant>"), one_by_one)
     empty_object = F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0
     empty_string = F.try_variant_get(v, "$", "string") == ""
     docs = F.when(arr.isNotNull(), arr).when(empty_object | empty_string, _empty_variant_list())
-    reason = F.when(v.isNull(), F.lit("not_json")).when(docs.isNull(), F.lit("not_array"))
+    reason = F.when(v.isNull() & arr.isNull(), F.lit("not_json")).when(docs.isNull(), F.lit("not_array"))
     return parsed.select(*messages.columns, docs.alias("docs"), reason.alias("reason"))
 
 
@@ -237,22 +249,17 @@ RECORD_TYPE = "ARRAY<STRUCT<series: STRING, seq: INT, ts: TIMESTAMP_NTZ, value:
 def series_records_sql() -> str:
     """All records of the seven series as one array of (series, seq, ts, value).
 
-    A series whose records carry two or more 'value*' keys is in multi-value
-    form; its records have a NULL value.
+    A record with two or more 'value*' keys is in multi-value form and has a
+    NULL value.
     """
     parts = []
     for name in SERIES_NAMES.values():
         s = _series_column(name)
 
-        def rows(value: str) -> str:
-            return (
-                f"transform({s}, (r, i) -> named_struct('series', '{name}', 'seq', i, "
-                f"'ts', {reading_time_sql('r.dt')}, 'value', {value}))"
-            )
-
+        value = f"CASE WHEN size(r.vf) < 2 THEN {number_sql('r.vf.value')} END"
         parts.append(
-            f"coalesce(CASE WHEN size({_value_keys(s)}) >= 2 THEN {rows('CAST(NULL AS DOUBLE)')} "
-            f"ELSE {rows(number_sql('r.vf.value'))} END, CAST(array() AS {RECORD_TYPE}))"
+            f"coalesce(transform({s}, (r, i) -> named_struct('series', '{name}', 'seq', i, "
+            f"'ts', {reading_time_sql('r.dt')}, 'value', {value})), CAST(array() AS {RECORD_TYPE}))"
         )
     return f"concat({', '.join(parts)})"
 
@@ -349,6 +356,7 @@ def document_parts(users: DataFrame, as_of_year: int) -> DataFrame:
 EVENT_FIELDS: list[tuple[str, str]] = [
     ("kind", "STRING"),
     ("day", "DATE"),
+    ("last_day", "DATE"),
     ("ts", "TIMESTAMP_NTZ"),
     ("seq", "INT"),
     ("series", "STRING"),
@@ -390,9 +398,9 @@ def _repeated_dates_sql(days: str) -> str:
 
 def events_sql() -> str:
     """Every event of one document: a doc row, series records, heart objects
-    with samples, main sleep logs and calendar days (carrying the profile).
+    with samples, main sleep logs and the calendar's first and last day (with the profile).
 
-    Invalid documents give only their doc row, and no quality counts.
+    Invalid documents give only their doc row. The quality counts cover every document.
     """
     valid = "status = 'valid'"
     heart_days = "transform(filter(hearts, o -> o.has_samples AND o.day IS NOT NULL), o -> o.day)"
@@ -405,7 +413,7 @@ def events_sql() -> str:
     }
     doc_row = _event_sql(
         kind="'d'", userid="userid", userid_json="userid_json", status="status",
-        **{k: f"CASE WHEN {valid} THEN {v} END" for k, v in counts.items()},
+        **counts,
     )
     readings = (
         "transform(filter(records, r -> r.ts IS NOT NULL), r -> "
@@ -426,19 +434,25 @@ def events_sql() -> str:
         + ")"
     )
     calendar = (
-        "transform(CASE WHEN size(spine) > 0 THEN sequence(array_min(spine), array_max(spine)) "
-        "ELSE CAST(array() AS ARRAY<DATE>) END, d -> "
-        + _event_sql(kind="'c'", day="d", **{p: f"prof.{p}" for p in PROFILE_COLUMNS})
-        + ")"
+        "CASE WHEN size(spine) > 0 THEN array("
+        + _event_sql(kind="'c'", day="array_min(spine)", last_day="array_max(spine)", **{p: f"prof.{p}" for p in PROFILE_COLUMNS})
+        + f") ELSE CAST(array() AS {EVENT_TYPE}) END"
     )
     body = f"concat({readings}, {heart_rows}, {sleep_rows}, {calendar})"
     return f"concat(array({doc_row}), CASE WHEN {valid} THEN {body} ELSE CAST(array() AS {EVENT_TYPE}) END)"
 
 
 def message_events(users: DataFrame, as_of_year: int) -> DataFrame:
-    """Exploded events of every split user document: one parse, one explode."""
+    """Exploded events of every split user document, with one calendar event per day.
+
+    The calendar is spread out only after the document is split into events, as
+    plain dates: one absurd date makes it long, but never a long row of events.
+    """
     parts = document_parts(users, as_of_year)
-    return parts.select(*KEYS, F.explode(F.expr(events_sql())).alias("e")).select(*KEYS, "e.*")
+    events = parts.select(*KEYS, F.explode(F.expr(events_sql())).alias("e")).select(*KEYS, "e.*")
+    days = F.when(F.col("last_day").isNotNull(), F.sequence("day", "last_day")).otherwise(F.array("day"))
+    rest = [c for c in events.columns if c not in ("day", "last_day")]
+    return events.select(F.explode(days).alias("day"), *rest)
 
 
 def daily_from_events(events: DataFrame) -> DataFrame:

@@ -127,7 +127,14 @@ def quality_report(messages: DataFrame, config: ModelConfig) -> DataFrame:
 def format_fas(fas) -> "F.Column":
     """Plain decimal text of a score ('nan' when missing), never scientific notation."""
     text = fas.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(F.format_string("%.12f", fas), "0+$", ""), r"\.$", ".0")
+    # Move the decimal point within the digits, so that none of them is lost.
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0?$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    plain = F.concat(sign, F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
+        F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))))
     return F.when(fas.isNull() | F.isnan(fas), F.lit("nan")).when(text.contains("E"), plain).otherwise(text)
 
 

@@ -26,6 +26,7 @@ from wearscore.operators.readings import dedupe_readings
 from wearscore.plans.scoring import all_users
 from wearscore.series import SERIES_NAMES
 from wearscore.sources.tables import Tables
+from wearscore.streaming.state import new_state_dir
 
 USERS_PER_MESSAGE = 10
 _RECORDS = "array<map<string,string>>"
@@ -76,7 +77,7 @@ def heart_records(tables: Tables) -> DataFrame:
 
 def sleep_records(tables: Tables) -> DataFrame:
     """user_id, sleep: one log per sleep_logs row in id order."""
-    levels = F.try_parse_json(F.to_json("levels"))
+    levels = F.try_parse_json(F.to_json("levels", {"ignoreNullFields": "false"}))
     log = F.struct(
         F.col("date_of_sleep").alias("dateOfSleep"),
         F.col("is_main_sleep").alias("isMainSleep"),
@@ -127,7 +128,9 @@ def number_in_order(df: DataFrame, key: str, partitions: int) -> DataFrame:
     Range partitioning sorts across tasks; only one count per partition is
     brought together for the prefix sum.
     """
-    ranged = df.repartitionByRange(partitions, key).withColumn("_part", F.spark_partition_id())
+    path = new_state_dir(df.sparkSession, "numbering")
+    df.repartitionByRange(partitions, key).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)  # row numbers and counts come from the same partitions
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1
     )

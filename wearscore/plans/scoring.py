@@ -7,6 +7,8 @@ any of the four data tables gets a row, with the reason when no score exists.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ from wearscore.operators.windows import (
 )
 from wearscore.plans.daily_features import daily_features
 from wearscore.sources.tables import Tables
+from wearscore.streaming.state import new_state_dir
 
 SCORE_COLUMNS = ["user_id", "status", "n_days", "first_day", "latest_day", "fas"]
+SCORES_BY_CONFIG = "config_id int, user_id string, status string, n_days int, first_day date, latest_day date, fas double"
 
 
 def all_users(tables: Tables) -> DataFrame:
@@ -64,15 +68,26 @@ def accepted_scores(tables: Tables, config: ModelConfig, precision: str = "doubl
 
 
 def score_by_config(tables: Tables, configs: list[ModelConfig]) -> DataFrame:
-    """Scores of every user under every given configuration, one union."""
-    parts = [
-        latest_scores(tables, c).select(F.lit(c.config_id).cast("int").alias("config_id"), *SCORE_COLUMNS)
-        for c in configs
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Scores of every user under every given configuration; no rows without a configuration.
+
+    The daily table is built once, with the columns of all configurations, and
+    written to the session's shared folder, where each configuration reads its own.
+    """
+    spark = tables.spark
+    if not configs:
+        return spark.createDataFrame([], SCORES_BY_CONFIG)
+    root = new_state_dir(spark, "score-by-config")
+    year = configs[0].as_of_year
+    needed = list(dict.fromkeys(column for c in configs for column in c.columns))
+    daily_features(tables, year, needed=needed).write.parquet(f"{root}/daily")
+    all_users(tables).write.parquet(f"{root}/users")
+    daily, users = spark.read.parquet(f"{root}/daily"), spark.read.parquet(f"{root}/users")
+    parts = []
+    for c in configs:
+        own = daily.withColumn("age", F.col("age") + (c.as_of_year - year)) if "age" in daily.columns else daily
+        scores = score_windows(feature_windows(own, users, c), c)
+        parts.append(scores.select(F.lit(c.config_id).cast("int").alias("config_id"), *SCORE_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def outcome_counts(scores: DataFrame, max_data_staleness: int) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from wearscore.config import ModelConfig
 from wearscore.operators.payload import classify_messages
 from wearscore.plans.messages import RESULT_COLUMNS, message_daily, pack_results, score_documents
-from wearscore.sources.tables import spread_small_input
 from wearscore.streaming.state import read_batches, write_batch
 
 MESSAGE_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "msg_ts", "value"]
@@ -71,7 +70,7 @@ def score_message_stream(stream: DataFrame, config: ModelConfig, out_dir: str, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch of few files or topic partitions arrives in few splits;
         # spread it over the cores before the per-message parsing.
-        messages = spread_small_input(batch.select(*MESSAGE_COLUMNS))
+        messages = batch.select(*MESSAGE_COLUMNS)
         scored = score_documents(message_daily(messages, config.as_of_year), config, precision).persist()
         # One more parse per batch classifies every record for both the quarantine and the packing.
         reasons = classify_messages(messages).select(
