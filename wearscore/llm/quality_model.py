@@ -127,10 +127,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     found = rows.select(F.col("label").cast("int"), "text").mapInArrow(measure, "label int, x array<double>").toArrow()
-    x = np.array(found.column("x").to_pylist()).reshape(len(found), -1)
+    if not len(found):  # nothing speaks against any text
+        return BoostedTrees(statistics(pa.array([""])), np.ones(1))
+    x = np.array(found.column("x").to_pylist())
     y = found.column("label").to_numpy()
-    if not len(y):  # nothing speaks against any text
-        x, y = statistics(pa.array([""])), np.ones(1)
     order = np.lexsort((*x.T, y))  # the same trees whatever order the rows arrive in
     return BoostedTrees(x[order], y[order])
 

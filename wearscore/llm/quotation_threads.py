@@ -67,4 +67,4 @@ def quotation_threads(messages: DataFrame, id_col: str = "message_id", text_col:
     own = F.filter(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), lambda line: ~F.regexp_like(line, F.lit(QUOTE_MARKS)))
     return texts.join(links, "id", "left").join(paths, "id", "left").select(
         F.col("id").alias(id_col), "reply_to", F.coalesce("forebear", "id").alias("conversation_id"),
-        F.coalesce("depth", F.lit(0)).alias("depth"), F.trim(F.array_join(own, "\n")).alias("text"))
+        F.coalesce("depth", F.lit(0)).alias("depth"), F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"))
