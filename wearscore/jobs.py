@@ -428,18 +428,14 @@ def stream_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scores()
 
 
-UPSERT_PERIOD = "week"
-
-
 def upsert_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored daily table after merging the readings batch by batch, oldest first.
 
-    Readings are grouped into batches by the calendar period of ingested_at
-    (:data:`UPSERT_PERIOD`); each batch is merged as an upsert.
+    Each batch holds the readings of one date of ingested_at and is merged as an upsert.
     """
     store = _store(spark, tables_dir, with_scores=False)
     readings = _tables(spark, tables_dir).activity_readings
-    stream_daily.upsert_by_ingestion(store, readings, UPSERT_PERIOD)
+    stream_daily.upsert_by_ingestion(store, readings)
     return store.daily()
 
 

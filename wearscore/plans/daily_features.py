@@ -39,25 +39,29 @@ from wearscore.sources.tables import Tables
 SLEEP_CARRY = sleep_columns()
 
 
-def join_daily(long: DataFrame, heart: DataFrame | None, sleep: DataFrame | None,
+def join_daily(long: DataFrame | None, heart: DataFrame | None, sleep: DataFrame | None,
                keys: Sequence[str] = ("user_id",),
                needed: Iterable[str] | None = None,
                first_rule: str = "first",
                heart_daily: DataFrame | None = None,
-               sleep_daily: DataFrame | None = None) -> DataFrame:
+               sleep_daily: DataFrame | None = None,
+               wide: DataFrame | None = None) -> DataFrame:
     """Left-join series, heart and sleep summaries onto each key's calories days.
 
     ``long``: long readings; ``heart``: heart objects; ``sleep``: sleep logs
     carrying the :data:`SLEEP_CARRY` columns. ``needed`` limits the output to
     those feature columns and skips joins none of them needs.
-    ``heart_daily`` / ``sleep_daily`` are the per-day summaries (see
-    :func:`heart_summaries`, :func:`sleep_summaries`) when already computed.
+    ``wide`` / ``heart_daily`` / ``sleep_daily`` are the per-day summaries (see
+    :func:`daily_series_wide`, :func:`heart_summaries`, :func:`sleep_summaries`)
+    when already computed.
     """
     keys = list(keys)
     wanted = list(joined_columns()) if needed is None else [
         c for c in joined_columns() if c in set(needed)
     ]
-    out = calendar_days(daily_series_wide(long, keys, first_rule), keys)
+    if wide is None:
+        wide = daily_series_wide(long, keys, first_rule)
+    out = calendar_days(wide, keys)
     if any(c in HEART_COLUMNS for c in wanted):
         if heart_daily is None and heart is not None:
             heart_daily = heart_summaries(heart, keys)
