@@ -34,11 +34,9 @@ def topic_messages(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
     """Upload records from a Kafka topic, from the earliest offset, as message rows.
 
     Offsets are tracked by the query checkpoint, not committed to the broker, so
-    a restart continues after the last processed offset. ``msg_id`` is
-    ``topic/partition/offset``, unique for every record, repeated payloads
-    included.
+    a restart continues after the last processed offset.
     """
-    raw = (
+    return message_rows(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
@@ -46,12 +44,22 @@ def topic_messages(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
         .option("failOnDataLoss", "true")
         .load()
     )
-    return raw.select(
+
+
+def message_rows(records: DataFrame) -> DataFrame:
+    """Topic records as message rows.
+
+    ``msg_id`` is ``topic/partition/offset``, unique for every record, repeated
+    payloads included. ``msg_ts`` is the record's time in UTC, whatever the
+    session's time zone.
+    """
+    since_epoch = F.make_dt_interval(secs=(F.unix_micros("timestamp") / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(18,6)"))
+    return records.select(
         F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("msg_id"),
         F.col("topic"),
         F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").cast("long").alias("kafka_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("msg_ts"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("msg_ts"),
         F.col("value").cast("string").alias("value"),
     )
 
