@@ -48,6 +48,20 @@ def test_score_message_files_equals_message_scores(spark, sf0001, scratch):
     assert assert_frames_equal(got, want, ["file", "user_pos"]) > 0
 
 
+def test_each_upload_file_gets_one_result_array(spark, sf0001, scratch):
+    # Made-up uploads: no users, users without any data, and text that is no message.
+    uploads = {"none": "[]", "two": '[{"userid": "A1"}, {"userid": 7}]', "broken": "[{", "empty": ""}
+    inbox = Path(scratch) / "inbox"
+    inbox.mkdir()
+    for name, text in uploads.items():
+        (inbox / f"{name}.json").write_text(text)
+    out = f"{scratch}/results"
+    jobs.write_folder_results(spark, str(inbox), sf0001, out)
+    got = {r["file"]: json.loads(r["value"]) for r in spark.read.text(out).collect()}
+    rejected = {"fas": "nan", "timestamp": "nan"}
+    assert got == {"none": [], "two": [{"userid": "A1"} | rejected, {"userid": 7} | rejected]}
+
+
 def test_publish_messages_by_brute_force(spark, sf0001):
     rows = jobs.publish_messages(spark, sf0001).orderBy("msg_id").collect()
     docs = [d for r in rows for d in json.loads(r["value"])]

@@ -456,3 +456,10 @@ def score_message_folder(spark: SparkSession, folder: str, tables_dir: str,
     """Scores of every upload file of ``folder``, with the configuration from ``tables_dir``."""
     config = _config(_tables(spark, tables_dir), config_id)
     return message_plan.score_message_files(message_files.scan_message_files(spark, folder), config)
+
+
+def write_folder_results(spark: SparkSession, folder: str, tables_dir: str, out: str,
+                         config_id: int = DEFAULT_CONFIG_ID) -> None:
+    """Write one JSON result array per upload file of ``folder`` to the new folder ``out``."""
+    config = _config(_tables(spark, tables_dir), config_id)
+    message_plan.write_results_per_file(message_files.scan_message_files(spark, folder), config, out)

@@ -225,12 +225,14 @@ def quarantine_message_files(files: DataFrame) -> DataFrame:
     return quarantine_bad_messages(as_messages(files)).withColumnRenamed("msg_id", "file")
 
 
-def write_results_per_file(results: DataFrame, folder: str) -> None:
-    """One result folder per input file (``file=<name>``), as JSON lines in element order."""
-    (
-        results.repartition("file")
-        .sortWithinPartitions("file", "user_pos")
-        .write.mode("overwrite")
-        .partitionBy("file")
-        .json(folder)
-    )
+def write_results_per_file(files: DataFrame, config: ModelConfig, folder: str) -> None:
+    """Write the JSON result array of each upload file to ``file=<name>`` in the new folder ``folder``.
+
+    A file holding ``[]`` gets ``[]``; files that are not messages get no result
+    (see :func:`quarantine_message_files`). An existing folder is refused.
+    """
+    from wearscore.sources.message_files import as_messages
+
+    messages = as_messages(files)
+    scored = score_documents(message_daily(messages, config.as_of_year), config)
+    pack_results(messages, scored).withColumnRenamed("msg_id", "file").write.partitionBy("file").text(folder)
