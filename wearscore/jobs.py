@@ -25,6 +25,7 @@ from wearscore.plans import messages as message_plan
 from wearscore.plans import publish as publish_plan
 from wearscore.sources import message_files
 from wearscore.plans import scoring as scoring_plan
+from wearscore.plans import uploads as upload_plan
 from wearscore.series import FIRST_SERIES, STATS_SERIES
 from wearscore.sources.tables import Tables, table_path
 from wearscore.streaming import daily as stream_daily
@@ -259,6 +260,18 @@ def score_by_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring_plan.score_by_config(t, cfg.valid_configs(t.model_configs))
 
 
+def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature moved each user's score, under every valid configuration."""
+    t = _tables(spark, tables_dir)
+    return scoring_plan.explain_scores(t, cfg.valid_configs(t.model_configs))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week by week, how the features lie against the scaling of every valid configuration."""
+    t = _tables(spark, tables_dir)
+    return scoring_plan.feature_drift(t, cfg.valid_configs(t.model_configs))
+
+
 def backfill_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score each user would have had on each past complete day."""
     t = _tables(spark, tables_dir)
@@ -349,6 +362,15 @@ def latest_result_per_userid(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_merged_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of each userid on the combined history of all its uploads."""
+    t = _tables(spark, tables_dir)
+    config = _config(t)
+    history = f"{state.new_state_dir(spark, 'uploads')}/history"
+    upload_plan.store_uploads(_messages(t), config, history)
+    return upload_plan.score_history(spark.read.parquet(history), config)
+
+
 # ---- streams and incremental tables -----------------------------------------
 # Each of these runs its streaming query (or batch merges) to completion over
 # the input present now, in a fresh folder under the session's shared

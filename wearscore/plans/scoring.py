@@ -27,6 +27,9 @@ from wearscore.streaming.state import new_state_dir
 
 SCORE_COLUMNS = ["user_id", "status", "n_days", "first_day", "latest_day", "fas"]
 SCORES_BY_CONFIG = "config_id int, user_id string, status string, n_days int, first_day date, latest_day date, fas double"
+EXPLAINED_SCORES = "config_id int, user_id string, position int, feature string, fas double, fas_at_center double"
+FEATURE_DRIFT = """config_id int, position int, feature string, week_start date, user_days bigint, filled_days bigint,
+    scaled_mean double, scaled_stddev double, scaled_min double, scaled_max double"""
 
 
 def all_users(tables: Tables) -> DataFrame:
@@ -67,26 +70,81 @@ def accepted_scores(tables: Tables, config: ModelConfig, precision: str = "doubl
     return score_windows(windows, config, precision).select("user_id", "latest_day", "fas")
 
 
+def _daily_of_configs(tables: Tables, configs: list[ModelConfig], root: str) -> list[DataFrame]:
+    """The daily table as each configuration reads it, built once and stored under ``root``."""
+    year = configs[0].as_of_year
+    needed = list(dict.fromkeys(column for c in configs for column in c.columns))
+    daily_features(tables, year, needed=needed).write.parquet(f"{root}/daily")
+    daily = tables.spark.read.parquet(f"{root}/daily")
+    if "age" not in daily.columns:
+        return [daily] * len(configs)
+    return [daily.withColumn("age", F.col("age") + (c.as_of_year - year)) for c in configs]
+
+
+def _scored_windows(tables: Tables, configs: list[ModelConfig], job: str) -> list[DataFrame]:
+    """Every user's window and score under each configuration."""
+    root = new_state_dir(tables.spark, job)
+    all_users(tables).write.parquet(f"{root}/users")
+    users = tables.spark.read.parquet(f"{root}/users")
+    return [score_windows(feature_windows(daily, users, c), c)
+            for c, daily in zip(configs, _daily_of_configs(tables, configs, root))]
+
+
 def score_by_config(tables: Tables, configs: list[ModelConfig]) -> DataFrame:
     """Scores of every user under every given configuration; no rows without a configuration.
 
     The daily table is built once, with the columns of all configurations, and
     written to the session's shared folder, where each configuration reads its own.
     """
-    spark = tables.spark
     if not configs:
-        return spark.createDataFrame([], SCORES_BY_CONFIG)
-    root = new_state_dir(spark, "score-by-config")
-    year = configs[0].as_of_year
-    needed = list(dict.fromkeys(column for c in configs for column in c.columns))
-    daily_features(tables, year, needed=needed).write.parquet(f"{root}/daily")
-    all_users(tables).write.parquet(f"{root}/users")
-    daily, users = spark.read.parquet(f"{root}/daily"), spark.read.parquet(f"{root}/users")
+        return tables.spark.createDataFrame([], SCORES_BY_CONFIG)
+    scored = _scored_windows(tables, configs, "score-by-config")
+    return reduce(DataFrame.unionByName, [
+        scores.select(F.lit(c.config_id).cast("int").alias("config_id"), *SCORE_COLUMNS)
+        for c, scores in zip(configs, scored)])
+
+
+def explain_scores(tables: Tables, configs: list[ModelConfig]) -> DataFrame:
+    """How far each feature moved each user's score: one row per score and feature.
+
+    ``fas_at_center`` is the score of the same window with the feature at its
+    configured centre on every day, so ``fas - fas_at_center`` is the feature's pull.
+    """
+    if not configs:
+        return tables.spark.createDataFrame([], EXPLAINED_SCORES)
+    parts = []
+    for c, scores in zip(configs, _scored_windows(tables, configs, "explain-scores")):
+        each = scores.filter("status = 'ok'").select(
+            "user_id", "fas", "vector", F.posexplode(F.array(*map(F.lit, c.features))).alias("position", "feature"))
+        centred = F.transform("vector", lambda x, i: F.when(i % c.n_features == F.col("position"), 0.0).otherwise(x))
+        each = each.withColumn("centred", centred)
+        parts.append(each.select(
+            F.lit(c.config_id).cast("int").alias("config_id"), "user_id", "position", "feature", "fas",
+            model_score(F.col("centred"), c).alias("fas_at_center")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feature_drift(tables: Tables, configs: list[ModelConfig]) -> DataFrame:
+    """Weekly figures of each scaled feature, to see whether a model's scaling still fits.
+
+    Weeks start on Monday. Means, deviations and extremes cover the days on which the
+    feature is filled. Partial aggregates leave one row per task, week and feature to shuffle.
+    """
+    if not configs:
+        return tables.spark.createDataFrame([], FEATURE_DRIFT)
+    root = new_state_dir(tables.spark, "feature-drift")
     parts = []
-    for c in configs:
-        own = daily.withColumn("age", F.col("age") + (c.as_of_year - year)) if "age" in daily.columns else daily
-        scores = score_windows(feature_windows(own, users, c), c)
-        parts.append(scores.select(F.lit(c.config_id).cast("int").alias("config_id"), *SCORE_COLUMNS))
+    for c, daily in zip(configs, _daily_of_configs(tables, configs, root)):
+        values = [F.struct(F.lit(name).alias("feature"), ((F.nanvl(F.col(column).cast("double"), F.lit(None)) - center) / scale_).alias("x"))
+                  for name, column, center, scale_ in zip(c.features, c.columns, c.center, c.scale)]
+        weekly = daily.select(
+            F.to_date(F.date_trunc("week", "day")).alias("week_start"), F.posexplode(F.array(*values)).alias("position", "v"))
+        x = F.col("v.x")
+        parts.append(weekly.groupBy("position", F.col("v.feature").alias("feature"), "week_start").agg(
+            F.count("*").alias("user_days"), F.count(x).alias("filled_days"), F.avg(x).alias("scaled_mean"),
+            F.stddev_pop(x).alias("scaled_stddev"), F.min(x).alias("scaled_min"), F.max(x).alias("scaled_max"),
+        ).select(F.lit(c.config_id).cast("int").alias("config_id"), "position", "feature", "week_start", "user_days",
+                 "filled_days", "scaled_mean", "scaled_stddev", "scaled_min", "scaled_max"))
     return reduce(DataFrame.unionByName, parts)
 
 
