@@ -13,6 +13,7 @@ def _to_smallest(links: DataFrame, upward: bool) -> DataFrame:
 
     ``upward`` moves only neighbours larger than the node; otherwise only those
     smaller than it, together with the node. Both keep the components as they are.
+    Links may repeat in the result, which is never more than twice as long as ``links``.
     """
     if upward:
         links = links.union(links.select("b", "a"))
@@ -23,7 +24,14 @@ def _to_smallest(links: DataFrame, upward: bool) -> DataFrame:
     else:
         moved = near.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b")))
-    return moved.filter("a != b").distinct()
+    return moved.filter("a != b")
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node either hangs on one other node or has only nodes hanging on it."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return not ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0").count()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,12 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node, which takes a logarithmic number of steps even for long
     chains. Nodes without links don't appear; an empty table gives an empty one.
     """
-    before = None
     while True:
-        links = saved(_to_smallest(_to_smallest(links, upward=True), upward=False), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        links = saved(_to_smallest(_to_smallest(links, upward=True), upward=False).distinct(), "components")
+        if _is_settled(links):
             break
-        before = state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

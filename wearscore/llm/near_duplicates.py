@@ -6,7 +6,8 @@ from a bin picked by a fixed random sequence (optimal densification). Bands of
 signature values are bucket keys. Within a bucket only a star is compared: its
 hub, the member that shares most buckets with others, against the rest. So the
 number of pairs grows with the number of documents, not with its square. Stars
-around further hubs follow until a round finds no new link.
+around further hubs, a few per bucket and round, follow until a round finds no
+new link.
 
 Every candidate link is decided on the two full shingle sets.
 """
@@ -105,13 +106,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     kind = pairs.schema["a"].dataType.simpleString()
     return (
         pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        .select("a", "b", "of_a", "of_b").mapInArrow(similar, f"a {kind}, b {kind}").distinct()
+        .select("a", "b", "of_a", "of_b").mapInArrow(similar, f"a {kind}, b {kind}")
     )
 
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    width: int = 5, percent: int = 80, bands: int = 20, rows: int = 5,
+    width: int = 5, percent: int = 80, bands: int = 20, rows: int = 5, further_hubs: int = 8,
 ) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union or more.
 
@@ -136,33 +137,40 @@ def near_duplicates(
         signed.filter("n_shingles > 0 and id is not null").groupBy(*same_set)
         .agg(F.min("id").alias("first"), F.any_value("keys").alias("keys")), "shingle-classes")
 
-    entries = classes.select("first", F.explode("keys").alias("bucket"))
+    entries = classes.select("first", "n_shingles", F.explode("keys").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     members = entries.join(shared, "bucket")
     reach = members.groupBy("first").agg(F.sum("members").alias("reach"))
-    members = saved(members.select("bucket", "first").join(reach, "first"), "buckets")
+    members = saved(members.select("bucket", "first", "n_shingles").join(reach, "first"), "buckets")
     sets = saved(_shingle_sets(docs.join(reach.select(F.col("first").alias("id")), "id", "left_semi"), width), "shingle-sets")
 
-    links = components = None
+    components = None
     while True:
-        # The hub of each bucket that still holds documents of several components.
+        # The hubs of each bucket that still holds documents of several components.
         current = members.withColumn("component", F.col("first"))
         if components is not None:
             current = members.join(components, members["first"] == components["node"], "left").select(
                 *members.columns, F.coalesce("component", "first").alias("component"))
+        member = F.struct("first", "n_shingles", "component")
+        orders = [F.struct("reach", "first")]
+        if components is not None:
+            orders += [F.struct(F.xxhash64("bucket", "first", F.lit(k)), "first") for k in range(further_hubs)]
         hubs = current.groupBy("bucket").agg(
-            F.max_by(F.struct("first", "component"), F.struct("reach", "first")).alias("hub"),
+            F.array_distinct(F.array(*(F.max_by(member, order) for order in orders))).alias("hubs"),
             (F.min("component") < F.max("component")).alias("open"),
-        ).filter("open").select("bucket", F.col("hub.first").alias("hub"), F.col("hub.component").alias("hub_component"))
+        ).filter("open").drop("open")
         stars = saved(current.join(hubs, "bucket"), "stars")
-        pairs = stars.filter("component != hub_component").select(
-            F.greatest("first", "hub").alias("a"), F.least("first", "hub").alias("b")).distinct()
+        # Sets whose sizes differ too much can't overlap enough.
+        pairs = stars.withColumn("hub", F.explode("hubs")).filter("component != hub.component").filter(
+            100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+        ).select(F.greatest("first", "hub.first").alias("a"), F.least("first", "hub.first").alias("b")).distinct()
         found = saved(_confirmed(pairs, sets, percent), "links")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        members = stars.filter("first != hub").select("bucket", "first", "reach")
+        if components is not None:  # the links found before, in their shortest form
+            found = found.union(components.filter("node != component"))
+        components = connected_components(found)
+        members = stars.filter(~F.array_contains("hubs.first", F.col("first"))).select(*members.columns)
 
     out = signed.join(classes.select(*same_set, "first"), same_set, "left")
     found_id = F.col("first")
