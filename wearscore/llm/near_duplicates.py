@@ -112,7 +112,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    width: int = 5, percent: int = 80, bands: int = 20, rows: int = 5, further_hubs: int = 8,
+    width: int = 5, percent: int = 80, bands: int = 20, rows: int = 5, further_hubs: int = 3,
 ) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union or more.
 
