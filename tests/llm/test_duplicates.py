@@ -7,8 +7,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from wearscore.llm import near_duplicates as near_duplicates_module
 from wearscore.llm.exact_duplicates import exact_duplicates
 from wearscore.llm.graph import connected_components
 from wearscore.llm.near_duplicates import near_duplicates
@@ -50,6 +52,17 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(sets[i]), component[i], component[i] == i) for i, _ in docs}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 1 << 11])
+def test_near_copies_among_many_texts_on_one_template(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", block)
+    # Texts that share 100 of 120 words fill one large bucket, but only two pairs are similar enough.
+    template = [f"t{i}" for i in range(100)]
+    texts = [" ".join(template + [f"own{n}x{i}" for i in range(20)]) for n in range(80)]
+    texts[31], texts[51] = texts[30].replace("own30x19", "other"), texts[50].replace("own50x19", "other")
+    rows = near_duplicates(table(spark, list(enumerate(texts))), width=1, percent=85, bands=1, rows=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows if not r["kept"]} == {31: 30, 51: 50}
+
+
 def test_near_duplicates_of_no_documents_and_repeated_rows(spark):
     assert near_duplicates(table(spark, [])).collect() == []
     rows = near_duplicates(table(spark, [(1, "a b c"), (1, "a b c"), (None, "a b c")])).collect()

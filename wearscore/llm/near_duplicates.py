@@ -3,11 +3,13 @@
 Each text's set of word shingles is hashed once. The hash range is cut into
 bins, and a bin's smallest hash is its signature value; an empty bin borrows
 from a bin picked by a fixed random sequence (optimal densification). Bands of
-signature values are bucket keys. Within a bucket only a star is compared: its
-hub, the member that shares most buckets with others, against the rest. So the
-number of pairs grows with the number of documents, not with its square. Stars
-around further hubs, a few per bucket and round, follow until a round finds no
-new link.
+signature values are bucket keys. Within a bucket a star is compared first: its
+hub, the member that shares most buckets with others, against the rest. This links
+large groups of near copies with few pairs. Buckets that then still hold documents
+of several components are compared in full, block by block, except for members
+that the hub's component already holds. So no two documents that share a bucket
+stay uncompared unless they are linked. The work of this step grows with the square
+of a bucket only where its documents resemble each other too little to be linked.
 
 Every candidate link is decided on the two full shingle sets.
 """
@@ -25,6 +27,9 @@ from wearscore.llm.graph import connected_components
 from wearscore.llm.tables import saved
 from wearscore.llm.text_bytes import mix, shingles, small_batches
 
+#: Shingles in a block of documents that one task compares with another block, and the most documents in it, on average.
+BLOCK_SHINGLES, BLOCK_DOCS = 1 << 20, 1 << 10
+
 
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One row of ``bins`` smallest hashes per shingle set; rows of empty sets are undefined."""
@@ -110,9 +115,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _block_pairs(rest: DataFrame) -> DataFrame:
+    """Deal what the stars left open into pairs of blocks: (bucket, lower, upper, block, first, component).
+
+    ``rest`` has (bucket, first, n_shingles, component, linked), where ``linked`` tells
+    the members of the hub's component. These have blocks of their own, which only meet
+    blocks of the others. Each member appears once for each block that its own one meets.
+    """
+    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCS))
+    blocks = lambda side: F.ceil(F.coalesce(F.sum(F.when(side, weight)), F.lit(0)) / BLOCK_SHINGLES)
+    buckets = rest.groupBy("bucket").agg(
+        blocks(~F.col("linked")).alias("others"), blocks(F.col("linked")).alias("inside"),
+        (F.min("component") < F.max("component")).alias("open")).filter("open").drop("open")
+    place = F.xxhash64("first")
+    block = F.when(F.col("linked"), F.col("others") + F.pmod(place, "inside")).otherwise(F.pmod(place, "others"))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("others") + F.when(F.col("linked"), 0).otherwise(F.col("inside")) - 1)
+    return rest.join(buckets, "bucket").withColumn("block", block).withColumn("other", F.explode(meets)).select(
+        "bucket", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"), "block", "first", "component")
+
+
+def _block_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with similar documents in two blocks, without a link to spare."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("hashes")]
+        sizes = np.array([len(h) for h in hashes])
+        label = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        block = table.column("block").to_numpy()
+        rows, others = (np.flatnonzero(block == table.column(c)[0].as_py()) for c in ("lower", "upper"))
+        found: list[tuple[int, int]] = []
+        if len(rows) and len(others):
+            known, at = np.unique(np.concatenate([hashes[i] for i in others]), return_inverse=True)
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            for row in rows:
+                apart = label[others] != label[row]
+                if not apart.any():
+                    continue
+                held = np.zeros(len(known), np.int32)
+                place = np.minimum(np.searchsorted(known, hashes[row]), len(known) - 1)
+                held[place[known[place] == hashes[row]]] = 1
+                both = np.add.reduceat(held[at], starts)
+                near = others[apart & (100 * both >= percent * (sizes[row] + sizes[others] - both))]
+                joined, one_each = np.unique(label[near], return_index=True)
+                found += [(row, i) for i in near[one_each]]
+                label[np.isin(label, joined)] = label[row]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        ids = table.column("first").combine_chunks()
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    kind = pairs.schema["first"].dataType.simpleString()
+    links = pairs.join(sets.withColumnRenamed("id", "first"), "first").groupBy("bucket", "lower", "upper").applyInArrow(
+        compare, f"a {kind}, b {kind}")
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    width: int = 5, percent: int = 80, bands: int = 20, rows: int = 5, further_hubs: int = 3,
+    width: int = 5, percent: int = 80, bands: int = 20, rows: int = 5,
 ) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union or more.
 
@@ -144,39 +203,25 @@ def near_duplicates(
     members = saved(members.select("bucket", "first", "n_shingles").join(reach, "first"), "buckets")
     sets = saved(_shingle_sets(docs.join(reach.select(F.col("first").alias("id")), "id", "left_semi"), width), "shingle-sets")
 
-    components = None
-    while True:
-        # The hubs of each bucket that still holds documents of several components.
-        current = members.withColumn("component", F.col("first"))
-        if components is not None:
-            current = members.join(components, members["first"] == components["node"], "left").select(
-                *members.columns, F.coalesce("component", "first").alias("component"))
-        member = F.struct("first", "n_shingles", "component")
-        orders = [F.struct("reach", "first")]
-        if components is not None:
-            orders += [F.struct(F.xxhash64("bucket", "first", F.lit(k)), "first") for k in range(further_hubs)]
-        hubs = current.groupBy("bucket").agg(
-            F.array_distinct(F.array(*(F.max_by(member, order) for order in orders))).alias("hubs"),
-            (F.min("component") < F.max("component")).alias("open"),
-        ).filter("open").drop("open")
-        stars = saved(current.join(hubs, "bucket"), "stars")
-        # Sets whose sizes differ too much can't overlap enough.
-        pairs = stars.withColumn("hub", F.explode("hubs")).filter("component != hub.component").filter(
-            100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
-        ).select(F.greatest("first", "hub.first").alias("a"), F.least("first", "hub.first").alias("b")).distinct()
-        found = saved(_confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
-            break
-        if components is not None:  # the links found before, in their shortest form
-            found = found.union(components.filter("node != component"))
-        components = connected_components(found)
-        members = stars.filter(~F.array_contains("hubs.first", F.col("first"))).select(*members.columns)
+    hubs = members.groupBy("bucket").agg(F.max_by(F.struct("first", "n_shingles"), F.struct("reach", "first")).alias("hub"))
+    stars = saved(members.join(hubs, "bucket").filter("first != hub.first").drop("reach"), "stars")
+    # Sets whose sizes differ too much can't overlap enough.
+    pairs = stars.filter(
+        100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+    ).select(F.greatest("first", "hub.first").alias("a"), F.least("first", "hub.first").alias("b")).distinct()
+    components = connected_components(saved(_confirmed(pairs, sets, percent), "links"))
+
+    rest = stars.join(components.toDF("first", "own"), "first", "left").join(
+        components.select(F.col("node").alias("hub_id"), F.col("component").alias("of_hub")), F.col("hub.first") == F.col("hub_id"), "left")
+    rest = saved(rest.select(
+        "bucket", "first", "n_shingles", F.coalesce("own", "first").alias("component"),
+        F.coalesce(F.col("own") == F.col("of_hub"), F.lit(False)).alias("linked")), "open-buckets")
+    found = saved(_block_links(_block_pairs(rest), sets, percent), "further-links")
+    if not found.isEmpty():  # with the links found before, in their shortest form
+        components = connected_components(found.union(components.filter("node != component")))
 
     out = signed.join(classes.select(*same_set, "first"), same_set, "left")
-    found_id = F.col("first")
-    if components is not None:
-        out = out.join(components, out["first"] == components["node"], "left")
-        found_id = F.coalesce("component", "first")
+    out = out.join(components, out["first"] == components["node"], "left")
     own = F.col("id")
-    component = F.when(own.isNotNull(), F.coalesce(found_id, own))
+    component = F.when(own.isNotNull(), F.coalesce("component", "first", own))
     return out.select(own.alias(id_col), "n_shingles", component.alias("component_id"), own.eqNullSafe(component).alias("kept"))
