@@ -98,6 +98,13 @@ def test_mix_meets_its_targets(spark):
     assert mixed_documents(table, [5, 2, 1]).columns == table.columns
 
 
+def test_mix_takes_from_a_tiny_source_beside_a_huge_one(spark):
+    table = spark.createDataFrame([(1, "w " * 100_000, "a"), (2, "w w", "b"), (3, "w", "c")], "doc_id long, text string, source string")
+    parts = mix_sources(table, [1], slots=64).groupBy("doc_id").agg(F.sum("words").alias("words"), F.count("slot").alias("slots"))
+    got = {r["doc_id"]: (r["words"], r["slots"]) for r in parts.collect()}
+    assert got[2][0] == 6 and got[3][0] == 3 and min(slots for _, slots in got.values()) > 0
+
+
 @pytest.fixture
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -48,7 +48,9 @@ def block_schedule(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
 
     Slot n goes to the source in whose stretch of the cumulative targets the n-th
     multiple of the golden ratio falls, so every part of the schedule holds the
-    sources in their target proportions. Blocks of a source are numbered from 0.
+    sources in their target proportions. A source whose stretch is too short to catch
+    any multiple gets one slot more, so that none with a target is left out; these
+    slots are spread over the schedule. Blocks of a source are numbered from 0.
     Slots and stretches are sorted together; their number doesn't grow with the data.
     """
     in_order = Window.orderBy("source")
@@ -61,7 +63,12 @@ def block_schedule(targets: DataFrame, slots: int = 1 << 18) -> DataFrame:
         F.lit(None).cast(targets.schema["source"].dataType).alias("source"))
     downward = Window.orderBy(F.desc("point"), F.col("slot").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     chosen = ends.union(points).withColumn("source", F.last("source", ignorenulls=True).over(downward))
-    return chosen.filter("slot is not null and source is not null").select(
+    chosen = chosen.filter("slot is not null and source is not null").select("source", F.col("slot").cast("double").alias("place"))
+    missed = targets.filter("target > 0").join(chosen.select("source").distinct(), "source", "left_anti").select(
+        "source", (F.row_number().over(in_order) * F.lit(GOLDEN) % 1.0 * slots).alias("place"))
+    numbered = chosen.union(missed).select(
+        "source", (F.row_number().over(Window.orderBy("place", "source")) - 1).cast("long").alias("slot"))
+    return numbered.select(
         "source", (F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1).cast("long").alias("block"), "slot")
 
 
