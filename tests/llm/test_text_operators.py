@@ -179,3 +179,14 @@ def test_quotes_link_messages(spark):
         (None, 1, 0, "Shall we meet?\nOn Monday?"), (1, 1, 1, "Yes."), (2, 1, 2, "Good."), (None, 4, 0, "What?"), (None, 5, 0, ""),
         (None, 6, 0, ""), (3, 1, 3, "Fine.\nBye")]
     assert quotation_threads(spark.createDataFrame([], "message_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("parts", [1, 64])
+def test_common_replies_stay_in_their_conversation(spark, parts):
+    # Made-up mails: two conversations with the same short answer.
+    mails = [
+        (1, "Is the boat ready?"), (2, "> Is the boat ready?\n\nThanks!"), (3, "Is the train late?"), (4, "> Is the train late?\n\nThanks!"),
+        (5, ">> Is the boat ready?\n\n> Thanks!\n\nAhoy"), (6, ">> Is the train late?\n\n> Thanks!\n\nBye"), (7, "> Thanks!\n\nFor what?")]
+    rows = quotation_threads(spark.createDataFrame(mails, "message_id long, text string"), parts=parts).collect()
+    assert {r["message_id"]: (r["reply_to"], r["conversation_id"]) for r in rows} == {
+        1: (None, 1), 2: (1, 1), 3: (None, 3), 4: (3, 3), 5: (2, 1), 6: (4, 3), 7: (4, 3)}

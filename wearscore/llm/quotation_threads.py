@@ -2,12 +2,15 @@
 
 A quoted passage is a run of lines with the same number of ``>`` in front. Its
 normalised text is hashed and looked up among the passages that people wrote
-themselves, which names the message it comes from.
+themselves, which names the message it comes from. What stands before a passage
+tells apart the messages that say the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearscore.llm.tables import saved
@@ -16,9 +19,11 @@ QUOTE_MARKS = r"^\s*(?:>\s?)+"
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """(id, level, hash) of every passage of (id, text): level 0 is the writer's own, 1 a quote, 2 a quote in a quote.
+    """(id, level, hash, context) of every passage of (id, text): level 0 is the writer's own, 1 a quote, 2 a quote in a quote.
 
-    Blank lines end a passage. Case and white space don't count.
+    Blank lines end a passage. Case and white space don't count. ``context`` is a hash
+    of the passage together with the one before it, if that is quoted at least as
+    deep; it stays the same when both are quoted once more.
     """
     line = F.posexplode(F.split(F.coalesce("text", F.lit("")), r"\r?\n"))
     lines = messages.select("id", line.alias("at", "line"))
@@ -29,10 +34,35 @@ def passages(messages: DataFrame) -> DataFrame:
     run = F.col("at") - F.row_number().over(Window.partitionBy("id", "level").orderBy("at"))
     runs = lines.withColumn("run", run).groupBy("id", "level", "run").agg(
         F.array_sort(F.collect_list(F.struct("at", "body"))).alias("lines"))
-    return runs.select("id", "level", F.md5(F.array_join(F.col("lines.body"), " ")).alias("hash"))
+    found = runs.select("id", "level", F.col("lines")[0]["at"].alias("at"), F.md5(F.array_join(F.col("lines.body"), " ")).alias("hash"))
+    in_order = Window.partitionBy("id").orderBy("at")
+    deeper = F.lag("level").over(in_order) - F.col("level")
+    context = F.when(deeper >= 0, F.md5(F.concat_ws(" ", "hash", deeper, F.lag("hash").over(in_order))))
+    return found.select("id", "level", "hash", context.alias("context"))
+
+
+def latest_holders(found: DataFrame, parts: int) -> DataFrame:
+    """(id, level, known, original): the latest earlier message that wrote a quoted passage, for each quote that has one.
+
+    ``known`` tells whether the passage was found together with its context. Passages are looked up within ``parts``
+    ranges of ids, so one that thousands hold isn't one task's work; the latest
+    holder of each range is handed on to the next ones.
+    """
+    edges = found.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)] or [1.0])).first()[0] or []
+    part = reduce(Column.__add__, ((F.col("id") > F.lit(e)).cast("int") for e in sorted(set(edges))), F.lit(0))
+    keys = F.explode(F.array_compact(F.array("hash", "context")))
+    entries = found.withColumn("part", part).select("id", "level", "part", "context", keys.alias("key"))
+    entries = entries.withColumn("own", F.when(F.col("level") == 0, F.col("id")))
+    before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = entries.groupBy("key", "part").agg(F.max("own").alias("own")).select("key", "part", F.max("own").over(before).alias("handed"))
+    # A message's quotes come before its own words, which can't be their origin.
+    within = Window.partitionBy("key", "part").orderBy("id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    return entries.withColumn("within", F.max("own").over(within)).filter("level > 0").join(handed, ["key", "part"]).select(
+        "id", "level", F.col("key").eqNullSafe(F.col("context")).alias("known"),
+        F.coalesce("within", "handed").alias("original")).filter("original < id")
 
 
-def quotation_threads(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
+def quotation_threads(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", parts: int = 64) -> DataFrame:
     """Link each message to the one it quotes and number the conversations.
 
     Ids grow with time. Returns one row per row of ``messages``: ``id_col``,
@@ -41,17 +71,16 @@ def quotation_threads(messages: DataFrame, id_col: str = "message_id", text_col:
     before it) and ``text`` without quoted lines. In the order of
     conversation_id, depth and id, every message follows the one it answers.
 
-    A passage belongs to the earliest message that holds it as its own text, so a
-    passage that thousands quote is one row in the lookup. Null and empty texts
+    A passage belongs to the latest earlier message that wrote it after the same
+    passage as in the quote, or else to the latest earlier one that wrote it at all. Null and empty texts
     quote nothing and give an empty text. Rows that repeat an id are one message.
     An empty table gives an empty result.
     """
     texts = messages.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = saved(passages(texts.dropDuplicates(["id"])), "passages")
-    originals = found.filter("level = 0").groupBy("hash").agg(F.min("id").alias("original"))
     links = (
-        found.filter("level > 0").join(originals, "hash").filter("original < id")
-        .groupBy("id").agg(F.min(F.struct("level", (-F.col("original")).alias("latest"))).alias("nearest"))
+        latest_holders(found, parts)
+        .groupBy("id").agg(F.min(F.struct("level", ~F.col("known"), (-F.col("original")).alias("latest"))).alias("nearest"))
         .select("id", (-F.col("nearest.latest")).alias("reply_to")))
     links = saved(links, "reply-links")
 
