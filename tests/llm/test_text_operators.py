@@ -95,7 +95,9 @@ def test_mix_meets_its_targets(spark):
     assert (parts.groupby(["doc_id", "size"])["words"].sum().reset_index().eval("words <= 3 * size")).all()
     assert parts["slot"].dropna().nunique() <= 4096
     assert mix_sources(table.limit(0), [1]).collect() == []
-    assert mixed_documents(table, [5, 2, 1]).columns == table.columns
+    mixed = mixed_documents(table.filter("doc_id > 8"), [5, 2, 1])
+    copies = mixed.groupBy("doc_id", F.trim("text").alias("text")).count().collect()
+    assert mixed.columns == table.columns and copies and all(r["text"] and r["count"] <= 3 for r in copies)
 
 
 def test_mix_takes_from_a_tiny_source_beside_a_huge_one(spark):

@@ -130,8 +130,11 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as the mix reads them: each document as often as its words are taken, rounded."""
+    """``docs`` as the mix reads them: each document as often as its words are taken, rounded.
+
+    Documents without words add nothing to a mix and are left out.
+    """
     taken = mix_sources(docs, weights, id_col, **options).groupBy(id_col).agg(
-        F.floor(F.sum("words") / F.max("size") + 0.5).cast("int").alias("_copies")).filter("_copies > 0")
+        F.floor(F.try_divide(F.sum("words"), F.max("size")) + 0.5).cast("int").alias("_copies")).filter("_copies > 0")
     copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
     return docs.join(taken, id_col).withColumn("_copy", copies).select(*docs.columns)
