@@ -41,6 +41,8 @@ def test_secrets_match_the_plain_expressions(spark):
     got = {r["doc_id"]: [tuple(s)[:4] for s in r["secrets"]] for r in find_secrets(docs(spark, texts)).collect()}
     assert got == want
     assert find_secrets(docs(spark, texts).limit(0)).collect() == []
+    nameless = find_secrets(docs(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    assert sorted([tuple(s)[:4] for s in r["secrets"]] for r in nameless) == sorted(want.values())
 
 
 def test_trigram_queries():

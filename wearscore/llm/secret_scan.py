@@ -148,15 +148,16 @@ def find_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, id_col: str =
     and ``end`` count code points, ``end`` exclusive; ``value`` is the length of the
     secret itself. Matches of one rule don't overlap.
 
-    Null and empty texts have no secrets. Rows that repeat an id are searched one
-    by one. Other columns are ignored; an empty table gives an empty result.
+    Null and empty texts have no secrets. Rows that repeat an id or have none are
+    searched one by one. Other columns are ignored; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     queries = {r.kind: query for r in rules if (query := trigram_query(r.pattern))}
     trigrams = {t for query in queries.values() for any_of in query for part in any_of for t in part}
     if trigrams:
         found = candidates(trigram_postings(docs, trigrams), queries)
-        docs = docs.join(found, "id", "left")
+        found = found.withColumnRenamed("id", "found_id")
+        docs = docs.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
     else:
         docs = docs.withColumn("kinds", F.lit(None).cast("array<string>"))
     text, none = F.col("text"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:int>>")
