@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearscore.llm.even_shards import shuffle_into_shards
 from wearscore.llm.exact_duplicates import exact_duplicates
+from wearscore.llm.filter_audit import audit_filters, document_verdicts
 from wearscore.llm.language_model import fit_languages, identify_languages
 from wearscore.llm.near_duplicates import near_duplicates
 from wearscore.llm.nearest_vectors import nearest_vectors
 from wearscore.llm.quality_model import fit_quality, fold, score_quality
 from wearscore.llm.secret_scan import find_secrets
 from wearscore.llm.sequence_packing import pack_documents
+from wearscore.llm.source_divergence import source_divergence
 from wearscore.llm.source_mix import mix_sources
 from wearscore.llm.url_rules import judge_urls
 
@@ -94,3 +97,21 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_vectors(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A random shard and place for each document, in 24 shards of equal counts."""
+    placed = shuffle_into_shards(_table(spark, tables_dir, "documents"), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source's documents, in every order of application."""
+    verdicts = document_verdicts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return audit_filters(verdicts, list("ABCDE"), ["good", "toxic"])
+
+
+def document_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words stand from its language's and from the other sources'."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
