@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearscore.config import ModelConfig
 from wearscore.operators.payload import quarantine_bad_messages, split_users, unnest_series, validate_users
-from wearscore.plans.messages import format_fas, message_daily, pack_results, quality_report, score_messages
+from wearscore.plans.messages import format_fas, message_daily, pack_results, quality_report, score_messages, scored_users
 from wearscore.plans.publish import number_in_order
 from wearscore.plans.scoring import score_by_config
 from wearscore.sources.tables import Tables
@@ -88,9 +88,7 @@ def test_score_and_daily_rows_worked_out_by_hand(spark):
 
 def test_packed_results_in_input_order(spark):
     given = messages(spark, json.dumps([PERSON, {"userid": "u2"}]), "{}", "42")
-    from wearscore.plans.messages import score_documents
-
-    packed = pack_results(given, score_documents(message_daily(given, 2022), CONFIG))
+    packed = pack_results(scored_users(given, CONFIG))
     assert {r["msg_id"]: json.loads(r["result"]) for r in packed.collect()} == {
         "m0": [{"userid": "u1", "fas": "26.0", "timestamp": "2022-05-04 00:00:00"}, {"userid": "u2", "fas": "nan", "timestamp": "nan"}],
         "m1": []}
@@ -113,17 +111,36 @@ def test_only_one_json_value_makes_a_message(spark):
     # Deliberately broken texts.
     cases = {
         '[{"userid": "a"}] xyz': "not_json", "[] []": "not_json", '[{"userid": "a"}': "not_json", "": "not_json", "  ": "not_json",
-        None: "not_json", '[],"end":1} x': "not_json", "42": "not_array", "null": "not_array", '{"a": []}': "not_array",
+        None: "not_json", '[],"end":1} x': "not_json", '[1],"x":[2]': "not_json", '[],"a":1': "not_json", "[1],[2]": "not_json",
+        "[1]],[[2]": "not_json", "['a']": "not_json", "[NaN]": "not_json", "42": "not_array", "null": "not_array", '{"a": []}': "not_array",
         "{}": None, '""': None, " [] \n": None}
     got = {r["msg_id"]: r["reason"] for r in quarantine_bad_messages(messages(spark, *cases)).collect()}
     assert [got.get(f"m{i}") for i in range(len(cases))] == list(cases.values())
 
 
-def test_a_repeated_key_costs_only_its_own_document(spark):
-    twice = '{"userid": "x", "userid": "y"}'
-    given = messages(spark, f"[{twice}, {json.dumps(PERSON)}]", f"[{twice}] xyz")
-    rows = score_messages(given, CONFIG).select("msg_id", "user_pos", "status", "fas").orderBy("user_pos").collect()
-    assert [tuple(r) for r in rows] == [("m0", 0, "missing_field", None), ("m0", 1, "ok", 26.0)]
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    person = json.dumps(PERSON)
+    twice = person.replace('"height": 180', '"height": 0, "height": 180').replace('"userid": "u1"', '"userid": "x", "userid": "y"')
+    given = messages(spark, f'[{twice}, {person}, {{"userid": 1, "userid": [2, {{"a": 1, "a": 3}}]}}]', f"[{twice}] xyz")
+    rows = score_messages(given, CONFIG).select("msg_id", "userid", "status", "fas").orderBy("user_pos").collect()
+    assert [tuple(r) for r in rows] == [("m0", "y", "ok", 26.0), ("m0", "u1", "ok", 26.0), ("m0", '[2,{"a":3}]', "missing_field", None)]
+
+
+def test_messages_of_any_size_keep_their_users(spark):
+    # About 150 MB: three users who each have 50 MB of heart rates.
+    samples = F.array_join(F.array_repeat(F.lit('{"time":"00:00:00","value":71}'), 1_600_000), ",")
+    user = F.concat(F.lit('{"userid":"u","heartrate":['), samples, F.lit("]}"))
+    given = spark.range(1).select(F.lit("m").alias("msg_id"), F.concat(F.lit("["), F.array_join(F.array_repeat(user, 3), ","), F.lit("]")).alias("value")).persist()
+    assert given.select(F.length("value") > 140_000_000).first()[0]
+    assert [r["userid"] for r in split_users(given).select("userid").collect()] == ["u"] * 3
+
+
+def test_one_absurd_date_does_not_fill_the_calendar(spark):
+    early = {"dateTime": "0001-01-01 08:00:00", "value": "1"}
+    person = changed("activities-calories", [early, *PERSON["activities-calories"]])
+    given = messages(spark, json.dumps([person]))
+    assert message_daily(given, 2022, fill_gaps=False).count() < 10
+    assert score_messages(given, CONFIG).first()["fas"] == 26.0
 
 
 def test_multi_value_form_is_decided_per_record(spark):

@@ -105,7 +105,7 @@ def calendar(spine_days: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataF
     return ranges.select(*keys, F.explode(F.sequence("first", "last")).alias("day"))
 
 
-def calendar_days(wide: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def calendar_days(wide: DataFrame, keys: Sequence[str] = ("user_id",), fill_gaps: bool = True) -> DataFrame:
     """Every date from each key's first to last spine day, with the day's summaries.
 
     Equal to left-joining :func:`daily_series_wide` onto the :func:`calendar`
@@ -113,7 +113,8 @@ def calendar_days(wide: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFr
     the first and last spine day and the next day with data, and each row
     explodes into itself plus the empty days up to that next day. So the
     readings are aggregated once (a join back onto a second, pruned copy of
-    the aggregate would scan and parse them again).
+    the aggregate would scan and parse them again). Without ``fill_gaps`` the empty
+    days are left out, so that one absurd date costs nothing.
     """
     keys = list(keys)
     per_key = Window.partitionBy(*keys)
@@ -125,6 +126,8 @@ def calendar_days(wide: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFr
         F.lead("day").over(per_key.orderBy("day")).alias("_next"),
     )
     inside = framed.filter(F.col("day").between(F.col("_first"), F.col("_last")))
+    if not fill_gaps:
+        return inside.select(*wide.columns)
     gap_end = F.least(F.coalesce(F.date_sub("_next", 1), F.col("_last")), F.col("_last"))
     days = F.when(gap_end > F.col("day"), F.sequence("day", gap_end)).otherwise(F.array("day"))
     exploded = inside.select("*", F.posexplode(days).alias("_i", "_day"))

@@ -89,28 +89,29 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     A JSON array is a message; '{}' and the JSON string '""' are empty
     messages. Other JSON values are ``not_array``; text that does not parse
-    (empty, truncated) is ``not_json``. Surrounding white space does not matter.
-    Text after the JSON value makes it ``not_json`` too. The parser would stop
-    before such text, so the value is parsed inside an object that ends with the
-    value's own hash. The parsed variant is its own column, so each value is
-    parsed once.
-
-    The parser refuses objects that repeat a key. Then the array's elements are
-    parsed one by one, and only the documents that repeat a key become JSON null.
+    (empty, truncated, or with more text after the value) is ``not_json``.
+    Surrounding white space does not matter.
+
+    The parser would stop before text that follows the value, so the value is parsed
+    as the first of two elements, of which the second is its own hash. Each
+    document becomes a variant of its own: a message may have any size, a document
+    as much as a variant holds (128 MB). Where an object repeats a key, the last
+    value counts; this is a setting of the session, which this function turns on.
     """
-    mark = F.xxhash64("value")
-    framed = F.concat(F.lit('{"v":'), F.col("value"), F.lit(',"end":'), mark.cast("string"), F.lit("}"))
-    parsed = messages.withColumn("_framed", framed).withColumn("_v", F.try_parse_json("_framed"))
-    single = F.from_json(F.when(F.col("_v").isNull(), F.col("_framed")), "v array<string>, end bigint")
-    parsed = parsed.withColumn("_single", single)
-    v = F.when(F.try_variant_get("_v", "$.end", "bigint") == mark, F.try_variant_get("_v", "$.v", "variant"))
-    one_by_one = F.when(F.col("_single.end") == mark, F.transform(
-        "_single.v", lambda doc: F.coalesce(F.try_parse_json(doc), F.parse_json(F.lit("null")))))
-    arr = F.coalesce(F.try_variant_get(v, "$", "array<variant>"), one_by_one)
-    empty_object = F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0
-    empty_string = F.try_variant_get(v, "$", "string") == ""
-    docs = F.when(arr.isNotNull(), arr).when(empty_object | empty_string, _empty_variant_list())
-    reason = F.when(v.isNull() & arr.isNull(), F.lit("not_json")).when(docs.isNull(), F.lit("not_array"))
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64("value").cast("string")
+    framed = F.concat(F.lit("["), F.col("value"), F.lit(',["'), mark, F.lit('"]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = messages.withColumn("_arrays", F.from_json(framed, "array<array<variant>>", strict))
+    docs = F.when(F.try_variant_get(F.get(F.get("_arrays", F.lit(1)), F.lit(0)), "$", "string") == mark, F.get("_arrays", F.lit(0)))
+    parsed = parsed.withColumn("_docs", docs)
+    # Few values are no arrays; only these are parsed again.
+    other = F.try_parse_json(F.when(F.col("_docs").isNull(), framed))
+    parsed = parsed.withColumn("_other", F.when(F.try_variant_get(other, "$[1][0]", "string") == mark, other))
+    empty_object = F.size(F.try_variant_get("_other", "$[0]", "map<string,variant>")) == 0
+    empty_string = F.try_variant_get("_other", "$[0]", "string") == ""
+    docs = F.coalesce("_docs", F.when(empty_object | empty_string, _empty_variant_list()))
+    reason = F.when(F.col("_docs").isNull() & F.col("_other").isNull(), F.lit("not_json")).when(docs.isNull(), F.lit("not_array"))
     return parsed.select(*messages.columns, docs.alias("docs"), reason.alias("reason"))
 
 
@@ -121,25 +122,31 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def split_users(messages: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """One row per array element: msg_id, user_pos, userid, doc (variant), carry columns.
+def message_users(messages: DataFrame) -> DataFrame:
+    """One row per array element, and one without position for each message that has none.
 
-    ``userid`` is the element's userid as text (JSON text for non-strings),
-    NULL when absent or when the element is not an object.
+    Columns: msg_id, user_pos, userid, doc (variant), reason and value_length of the
+    message. ``userid`` is the element's userid as text (JSON text for non-strings), NULL
+    when absent or when the element is not an object.
     """
-    carry = carry or []
-    docs = classify_messages(messages).filter(F.col("reason").isNull())
-    out = docs.select("msg_id", *carry, F.posexplode("docs").alias("user_pos", "doc"))
+    docs = classify_messages(messages).select(
+        "msg_id", "reason", F.length("value").cast("int").alias("value_length"), F.posexplode_outer("docs").alias("user_pos", "doc"))
     is_object = F.try_variant_get("doc", "$", "struct<userid:variant>").isNotNull()
-    return out.select(
+    return docs.select(
         "msg_id",
         F.col("user_pos").cast("int").alias("user_pos"),
         F.when(is_object, F.try_variant_get("doc", "$.userid", "string")).alias("userid"),
         "doc",
-        *carry,
+        "reason",
+        "value_length",
     )
 
 
+def split_users(messages: DataFrame) -> DataFrame:
+    """One row per element of each usable message: msg_id, user_pos, userid, doc (variant)."""
+    return message_users(messages).filter("user_pos is not null").drop("reason", "value_length")
+
+
 # ---- stage 1: fields out of the variant -----------------------------------
 
 def _record_sql(list_sql: str) -> str:
@@ -207,7 +214,8 @@ def extract_documents(users: DataFrame) -> DataFrame:
         "hr": _heart_sql(),
         "sl": _sleep_sql(),
     }
-    return users.select(*KEYS, "userid", *[F.expr(sql).alias(name) for name, sql in cols.items()])
+    carried = [c for c in users.columns if c not in (*KEYS, "doc")]
+    return users.select(*KEYS, *carried, *[F.expr(sql).alias(name) for name, sql in cols.items()])
 
 
 # ---- stage 2: status and document parts -----------------------------------
@@ -342,12 +350,14 @@ def document_parts(users: DataFrame, as_of_year: int) -> DataFrame:
         "prof": profile_sql(as_of_year),
         "empty_series": empty_series_sql(),
     }
-    parts = x.select(*KEYS, "userid", "userid_json", *[F.expr(s).alias(n) for n, s in exprs.items()])
+    carried = [c for c in users.columns if c not in (*KEYS, "doc")]
+    parts = x.select(*KEYS, *carried, "userid_json", *[F.expr(s).alias(n) for n, s in exprs.items()])
     spine = (
         f"transform(filter(records, r -> r.series = '{SPINE_SERIES}' AND r.ts IS NOT NULL), "
         f"r -> to_date(r.ts))"
     )
-    return parts.withColumn("spine", F.expr(spine))
+    parts = parts.withColumn("spine", F.expr(spine))
+    return parts.withColumns({"first_day": F.array_min("spine"), "last_day": F.array_max("spine")}).drop("spine")
 
 
 # ---- stage 3: events ------------------------------------------------------
@@ -372,6 +382,8 @@ EVENT_FIELDS: list[tuple[str, str]] = [
     ("userid", "STRING"),
     ("userid_json", "STRING"),
     ("status", "STRING"),
+    ("reason", "STRING"),
+    ("value_length", "INT"),
     ("n_resting_imputed", "INT"),
     ("n_repeated_main_sleep", "INT"),
     ("n_repeated_heart_day", "INT"),
@@ -383,9 +395,13 @@ EVENT_FIELDS: list[tuple[str, str]] = [
     ("bmi", "DOUBLE"),
 ]
 EVENT_TYPE = "ARRAY<STRUCT<" + ", ".join(f"{n}: {t}" for n, t in EVENT_FIELDS) + ">>"
+MESSAGE_FIELDS = ("reason", "value_length")
 QUALITY_COUNTS = ("n_resting_imputed", "n_repeated_main_sleep", "n_repeated_heart_day", "n_empty_series")
 
 
+CALENDAR_KIND = "'c'"
+
+
 def _event_sql(**values: str) -> str:
     return "named_struct(" + ", ".join(
         f"'{n}', CAST({values.get(n, 'NULL')} AS {t})" for n, t in EVENT_FIELDS
@@ -396,10 +412,12 @@ def _repeated_dates_sql(days: str) -> str:
     return f"size(filter(array_distinct({days}), d -> size(filter({days}, y -> y = d)) >= 2))"
 
 
-def events_sql() -> str:
+def events_sql(fill_gaps: bool = True) -> str:
     """Every event of one document: a doc row, series records, heart objects
-    with samples, main sleep logs and the calendar's first and last day (with the profile).
+    with samples, main sleep logs and the calendar (with the profile).
 
+    The calendar is one event with its first and last day or, without ``fill_gaps``, one
+    event for each of its days that has any other event.
     Invalid documents give only their doc row. The quality counts cover every document.
     """
     valid = "status = 'valid'"
@@ -412,7 +430,7 @@ def events_sql() -> str:
         "n_empty_series": "empty_series",
     }
     doc_row = _event_sql(
-        kind="'d'", userid="userid", userid_json="userid_json", status="status",
+        kind="'d'", userid="userid", userid_json="userid_json", status="status", reason="reason", value_length="value_length",
         **counts,
     )
     readings = (
@@ -433,23 +451,27 @@ def events_sql() -> str:
                      **{f"levels_summary_{s}_minutes": f"lg.levels_summary_{s}_minutes" for s in SLEEP_MINUTE_STAGES})
         + ")"
     )
-    calendar = (
-        "CASE WHEN size(spine) > 0 THEN array("
-        + _event_sql(kind="'c'", day="array_min(spine)", last_day="array_max(spine)", **{p: f"prof.{p}" for p in PROFILE_COLUMNS})
-        + f") ELSE CAST(array() AS {EVENT_TYPE}) END"
-    )
+    profile = {p: f"prof.{p}" for p in PROFILE_COLUMNS}
+    if fill_gaps:
+        calendar = f"filter(array({_event_sql(kind=CALENDAR_KIND, day='first_day', last_day='last_day', **profile)}), c -> c.day IS NOT NULL)"
+    else:
+        found = "array_distinct(concat(transform(records, r -> to_date(r.ts)), transform(hearts, o -> o.day), transform(sleeps, lg -> lg.day)))"
+        calendar = f"transform(filter({found}, d -> d BETWEEN first_day AND last_day), d -> {_event_sql(kind=CALENDAR_KIND, day='d', **profile)})"
     body = f"concat({readings}, {heart_rows}, {sleep_rows}, {calendar})"
     return f"concat(array({doc_row}), CASE WHEN {valid} THEN {body} ELSE CAST(array() AS {EVENT_TYPE}) END)"
 
 
-def message_events(users: DataFrame, as_of_year: int) -> DataFrame:
-    """Exploded events of every split user document, with one calendar event per day.
+def message_events(users: DataFrame, as_of_year: int, fill_gaps: bool = True) -> DataFrame:
+    """Exploded events of every user document, with one calendar event per day.
 
     The calendar is spread out only after the document is split into events, as
     plain dates: one absurd date makes it long, but never a long row of events.
+    Without ``fill_gaps`` only days with data are in it, however long it is.
     """
     parts = document_parts(users, as_of_year)
-    events = parts.select(*KEYS, F.explode(F.expr(events_sql())).alias("e")).select(*KEYS, "e.*")
+    events = parts.select(*KEYS, F.explode(F.expr(events_sql(fill_gaps))).alias("e")).select(*KEYS, "e.*")
+    if not fill_gaps:
+        return events.drop("last_day")
     days = F.when(F.col("last_day").isNotNull(), F.sequence("day", "last_day")).otherwise(F.array("day"))
     rest = [c for c in events.columns if c not in ("day", "last_day")]
     return events.select(F.explode(days).alias("day"), *rest)
@@ -459,7 +481,8 @@ def daily_from_events(events: DataFrame) -> DataFrame:
     """One row per (msg_id, user_pos, day), plus one row with a NULL day per document.
 
     Day rows carry the daily feature columns and ``in_calendar``; the NULL-day
-    row carries ``userid``, ``status`` and the quality counts.
+    row carries ``userid``, ``status``, the quality counts and the message's ``reason``
+    and ``value_length``.
     """
     e = F.col
     kind = e("kind")
@@ -467,7 +490,7 @@ def daily_from_events(events: DataFrame) -> DataFrame:
     aggs: list[Column] = [
         F.max(F.when(kind == "d", e("userid"))).alias("userid"),
         F.max(F.when(kind == "d", e("status"))).alias("status"),
-        F.max(F.when(kind == "d", e("userid_json"))).alias("userid_json"),
+        *[F.max(F.when(kind == "d", e(c))).alias(c) for c in ("userid_json", *MESSAGE_FIELDS)],
         *[F.max(F.when(kind == "d", e(c))).alias(c) for c in QUALITY_COUNTS],
         F.max(kind == "c").alias("in_calendar"),
     ]
@@ -491,6 +514,7 @@ def daily_from_events(events: DataFrame) -> DataFrame:
         "userid",
         "userid_json",
         "status",
+        *MESSAGE_FIELDS,
         *QUALITY_COUNTS,
         "in_calendar",
         *[f"{s}_{a}" for s in STATS_SERIES for a in ("max", "min", "mean")],

@@ -45,7 +45,8 @@ def join_daily(long: DataFrame | None, heart: DataFrame | None, sleep: DataFrame
                first_rule: str = "first",
                heart_daily: DataFrame | None = None,
                sleep_daily: DataFrame | None = None,
-               wide: DataFrame | None = None) -> DataFrame:
+               wide: DataFrame | None = None,
+               fill_gaps: bool = True) -> DataFrame:
     """Left-join series, heart and sleep summaries onto each key's calories days.
 
     ``long``: long readings; ``heart``: heart objects; ``sleep``: sleep logs
@@ -53,7 +54,7 @@ def join_daily(long: DataFrame | None, heart: DataFrame | None, sleep: DataFrame
     those feature columns and skips joins none of them needs.
     ``wide`` / ``heart_daily`` / ``sleep_daily`` are the per-day summaries (see
     :func:`daily_series_wide`, :func:`heart_summaries`, :func:`sleep_summaries`)
-    when already computed.
+    when already computed. Without ``fill_gaps``, days without readings are left out.
     """
     keys = list(keys)
     wanted = list(joined_columns()) if needed is None else [
@@ -61,7 +62,7 @@ def join_daily(long: DataFrame | None, heart: DataFrame | None, sleep: DataFrame
     ]
     if wide is None:
         wide = daily_series_wide(long, keys, first_rule)
-    out = calendar_days(wide, keys)
+    out = calendar_days(wide, keys, fill_gaps)
     if any(c in HEART_COLUMNS for c in wanted):
         if heart_daily is None and heart is not None:
             heart_daily = heart_summaries(heart, keys)
@@ -111,9 +112,9 @@ def table_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def table_join_daily(tables: Tables, needed: Iterable[str] | None = None,
-                     first_rule: str = "first") -> DataFrame:
+                     first_rule: str = "first", fill_gaps: bool = True) -> DataFrame:
     long, heart, sleep = table_inputs(tables)
-    return join_daily(long, heart, sleep, ["user_id"], needed, first_rule)
+    return join_daily(long, heart, sleep, ["user_id"], needed, first_rule, fill_gaps=fill_gaps)
 
 
 def table_profile_features(tables: Tables, as_of_year: int) -> DataFrame:
@@ -121,7 +122,7 @@ def table_profile_features(tables: Tables, as_of_year: int) -> DataFrame:
 
 
 def daily_features(tables: Tables, as_of_year: int,
-                   needed: Iterable[str] | None = None) -> DataFrame:
+                   needed: Iterable[str] | None = None, fill_gaps: bool = True) -> DataFrame:
     """The daily feature table of the flat tables, profile columns included.
 
     Columns: user_id, day, then the daily feature columns in their fixed order
@@ -130,7 +131,7 @@ def daily_features(tables: Tables, as_of_year: int,
     wanted = daily_feature_columns() if needed is None else [
         c for c in daily_feature_columns() if c in set(needed)
     ]
-    joined = table_join_daily(tables, needed=wanted)
+    joined = table_join_daily(tables, needed=wanted, fill_gaps=fill_gaps)
     if any(c in PROFILE_COLUMNS for c in wanted):
         joined = attach_profile(joined, table_profile_features(tables, as_of_year))
     return joined.select("user_id", "day", *wanted)

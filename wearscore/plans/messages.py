@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from wearscore.config import ModelConfig
 from wearscore.operators.payload import (
     KEYS,
+    MESSAGE_FIELDS,
+    PROFILE_COLUMNS,
     QUALITY_COUNTS,
-    classify_messages,
     daily_from_events,
     message_events,
-    split_users,
+    message_users,
 )
 from wearscore.operators.windows import gate_status, model_score
 from wearscore.functions.scoring import scale
@@ -34,9 +35,13 @@ from wearscore.series import daily_feature_columns
 RESULT_COLUMNS = ["msg_id", "user_pos", "userid", "status", "fas", "timestamp"]
 
 
-def message_daily(messages: DataFrame, as_of_year: int) -> DataFrame:
-    """Daily rows of every document plus one NULL-day row per document."""
-    return daily_from_events(message_events(split_users(messages), as_of_year))
+def message_daily(messages: DataFrame, as_of_year: int, fill_gaps: bool = True) -> DataFrame:
+    """Daily rows of every document plus one NULL-day row per document.
+
+    Messages without documents have a NULL-day row too, with a NULL position. Without
+    ``fill_gaps``, calendar days that hold no data are left out.
+    """
+    return daily_from_events(message_events(message_users(messages), as_of_year, fill_gaps))
 
 
 def message_daily_features(messages: DataFrame, as_of_year: int) -> DataFrame:
@@ -47,6 +52,16 @@ def message_daily_features(messages: DataFrame, as_of_year: int) -> DataFrame:
     )
 
 
+def scored_users(messages: DataFrame, config: ModelConfig, precision: str = "double") -> DataFrame:
+    """Every document's result, and one row without position per message that has none.
+
+    The messages are parsed once; ``reason`` tells why a message cannot be used.
+    """
+    # A day without data can only be complete if the model needs nothing but the profile.
+    fill_gaps = set(config.columns) <= set(PROFILE_COLUMNS)
+    return score_documents(message_daily(messages, config.as_of_year, fill_gaps), config, precision)
+
+
 def score_documents(daily: DataFrame, config: ModelConfig, precision: str = "double") -> DataFrame:
     """One result per document from its daily rows and NULL-day row."""
     cols = [F.col(c).cast("double") for c in config.columns]
@@ -54,7 +69,7 @@ def score_documents(daily: DataFrame, config: ModelConfig, precision: str = "dou
     for c in cols:
         complete = complete & c.isNotNull() & ~F.isnan(c)
     ranked = daily.select(
-        *KEYS, "day", "userid", "userid_json", *QUALITY_COUNTS, "status", complete.alias("complete"), F.array(*cols).alias("features")
+        *KEYS, "day", "userid", "userid_json", *MESSAGE_FIELDS, *QUALITY_COUNTS, "status", complete.alias("complete"), F.array(*cols).alias("features")
     ).withColumn(
         "rank",
         F.row_number().over(
@@ -66,7 +81,7 @@ def score_documents(daily: DataFrame, config: ModelConfig, precision: str = "dou
     per_doc = ranked.groupBy(*KEYS).agg(
         F.max("userid").alias("userid"),
         F.max("userid_json").alias("userid_json"),
-        *[F.max(c).alias(c) for c in QUALITY_COUNTS],
+        *[F.max(c).alias(c) for c in (*MESSAGE_FIELDS, *QUALITY_COUNTS)],
         F.max("status").alias("checked"),
         F.count(F.when(in_window, 1)).cast("int").alias("n_days"),
         F.min(F.when(in_window, F.col("day"))).alias("first_day"),
@@ -89,15 +104,14 @@ def score_documents(daily: DataFrame, config: ModelConfig, precision: str = "dou
         "first_day",
         "latest_day",
         "userid_json",
+        *MESSAGE_FIELDS,
         *QUALITY_COUNTS,
     )
 
 
 def score_messages(messages: DataFrame, config: ModelConfig, precision: str = "double") -> DataFrame:
     """msg_id, user_pos, userid, status, fas, timestamp for every array element."""
-    return score_documents(message_daily(messages, config.as_of_year), config, precision).select(
-        *RESULT_COLUMNS
-    )
+    return scored_users(messages, config, precision).filter("user_pos is not null").select(*RESULT_COLUMNS)
 
 
 def quality_report(messages: DataFrame, config: ModelConfig) -> DataFrame:
@@ -107,21 +121,19 @@ def quality_report(messages: DataFrame, config: ModelConfig) -> DataFrame:
     repeated_heart_day and empty_series (counts within the document). Only ids,
     positions, codes and counts appear.
     """
-    scored = score_documents(message_daily(messages, config.as_of_year), config)
+    bad = F.col("reason").isNotNull()
+    is_user = F.col("user_pos").isNotNull()
     issues = F.array(
-        F.struct(F.col("status").alias("issue"), F.when(F.col("status") != "ok", 1).alias("n")),
+        F.struct(F.lit("bad_message").alias("issue"), F.when(bad, 1).alias("n")),
+        F.struct(F.col("status").alias("issue"), F.when(is_user & (F.col("status") != "ok"), 1).alias("n")),
         *[
-            F.struct(F.lit(c[2:]).alias("issue"), F.col(c).alias("n"))
+            F.struct(F.lit(c[2:]).alias("issue"), F.when(is_user, F.col(c)).alias("n"))
             for c in QUALITY_COUNTS
         ],
     )
-    per_user = scored.select(*KEYS, F.explode(issues).alias("i")).select(
+    return scored_users(messages, config).select("msg_id", F.coalesce("user_pos", F.lit(-1)).alias("user_pos"), F.explode(issues).alias("i")).select(
         *KEYS, "i.issue", F.col("i.n").cast("long").alias("n")
     ).filter(F.col("n") >= 1)
-    bad = classify_messages(messages).filter(F.col("reason").isNotNull()).select(
-        "msg_id", F.lit(-1).alias("user_pos"), F.lit("bad_message").alias("issue"), F.lit(1).cast("long").alias("n")
-    )
-    return per_user.unionByName(bad)
 
 
 def format_fas(fas) -> "F.Column":
@@ -138,15 +150,13 @@ def format_fas(fas) -> "F.Column":
     return F.when(fas.isNull() | F.isnan(fas), F.lit("nan")).when(text.contains("E"), plain).otherwise(text)
 
 
-def pack_results(messages: DataFrame, scored: DataFrame, usable: DataFrame | None = None) -> DataFrame:
+def pack_results(scored: DataFrame) -> DataFrame:
     """One JSON result array per usable message, elements in input order.
 
-    Each element is {userid, fas, timestamp}: userid echoed as in the input
-    (null when absent), fas as plain decimal text and timestamp as
-    'YYYY-MM-DD 00:00:00', both 'nan' when the user is rejected. Empty
+    ``scored`` comes from :func:`scored_users`. Each element is {userid, fas, timestamp}:
+    userid echoed as in the input (null when absent), fas as plain decimal text and
+    timestamp as 'YYYY-MM-DD 00:00:00', both 'nan' when the user is rejected. Empty
     messages give '[]'; messages that are not arrays give no record.
-    ``usable`` (msg_id of the usable messages) saves a second parse when the
-    caller has already classified the messages.
     """
     element = F.struct(
         F.col("user_pos"),
@@ -154,7 +164,8 @@ def pack_results(messages: DataFrame, scored: DataFrame, usable: DataFrame | Non
         format_fas(F.col("fas")).alias("f"),
         F.coalesce(F.col("timestamp"), F.lit("nan")).alias("t"),
     )
-    packed = scored.groupBy("msg_id").agg(F.sort_array(F.collect_list(element)).alias("els"))
+    elements = F.collect_list(F.when(F.col("user_pos").isNotNull(), element))
+    packed = scored.filter("reason is null").groupBy("msg_id").agg(F.sort_array(elements).alias("els"))
 
     def element_json(x):
         # userid is spliced in as its own JSON text; to_json quotes fas and timestamp.
@@ -162,11 +173,7 @@ def pack_results(messages: DataFrame, scored: DataFrame, usable: DataFrame | Non
         return F.concat(F.lit('{"userid": '), x["u"], F.lit(", "), F.substring(rest, 2, 1 << 30))
 
     as_json = F.concat(F.lit("["), F.array_join(F.transform("els", element_json), ", "), F.lit("]"))
-    if usable is None:
-        usable = classify_messages(messages).filter(F.col("reason").isNull()).select("msg_id")
-    return usable.join(packed.select("msg_id", as_json.alias("result")), "msg_id", "left").select(
-        "msg_id", F.coalesce("result", F.lit("[]")).alias("result")
-    )
+    return packed.select("msg_id", as_json.alias("result"))
 
 
 def latest_result_per_userid(results: DataFrame, messages: DataFrame) -> DataFrame:
@@ -233,6 +240,4 @@ def write_results_per_file(files: DataFrame, config: ModelConfig, folder: str) -
     """
     from wearscore.sources.message_files import as_messages
 
-    messages = as_messages(files)
-    scored = score_documents(message_daily(messages, config.as_of_year), config)
-    pack_results(messages, scored).withColumnRenamed("msg_id", "file").write.partitionBy("file").text(folder)
+    pack_results(scored_users(as_messages(files), config)).withColumnRenamed("msg_id", "file").write.partitionBy("file").text(folder)

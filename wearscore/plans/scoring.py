@@ -22,9 +22,11 @@ from wearscore.operators.windows import (
     score_windows,
 )
 from wearscore.plans.daily_features import daily_features
+from wearscore.series import FIRST_SERIES, stats_columns
 from wearscore.sources.tables import Tables
 from wearscore.streaming.state import new_state_dir
 
+SERIES_COLUMNS = [*stats_columns(), *FIRST_SERIES]
 SCORE_COLUMNS = ["user_id", "status", "n_days", "first_day", "latest_day", "fas"]
 SCORES_BY_CONFIG = "config_id int, user_id string, status string, n_days int, first_day date, latest_day date, fas double"
 EXPLAINED_SCORES = "config_id int, user_id string, position int, feature string, fas double, fas_at_center double"
@@ -50,9 +52,14 @@ def all_users(tables: Tables) -> DataFrame:
     return out.filter(F.col("user_id").isNotNull()).distinct()
 
 
+def needs_readings(config: ModelConfig) -> bool:
+    """Whether only days with activity readings can be complete."""
+    return any(c in SERIES_COLUMNS for c in config.columns)
+
+
 def config_daily(tables: Tables, config: ModelConfig) -> DataFrame:
-    """The daily table restricted to the configuration's features."""
-    return daily_features(tables, config.as_of_year, needed=config.columns)
+    """The configuration's features of all days that can be complete."""
+    return daily_features(tables, config.as_of_year, needed=config.columns, fill_gaps=not needs_readings(config))
 
 
 def windows_for(tables: Tables, config: ModelConfig) -> DataFrame:

@@ -13,6 +13,7 @@ Outputs of one run, under ``out_dir``:
 * ``results/``    one row per user document (msg_id, user_pos, userid, status, fas, timestamp)
 * ``packed/``     one JSON result array per usable message (msg_id, result)
 * ``quarantine/`` records that are not messages (msg_id, reason, value_length)
+* ``finished/``   the batches whose outputs are all complete; readers see no others
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearscore.config import ModelConfig
-from wearscore.operators.payload import classify_messages
-from wearscore.plans.messages import RESULT_COLUMNS, message_daily, pack_results, score_documents
-from wearscore.streaming.state import read_batches, write_batch
+from wearscore.plans.messages import RESULT_COLUMNS, pack_results, scored_users
+from wearscore.streaming.state import finish_batch, read_finished, write_batch
 
 MESSAGE_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "msg_ts", "value"]
 RESULT_SCHEMA = "msg_id string, user_pos int, userid string, status string, fas double, timestamp string"
@@ -63,43 +63,44 @@ def score_message_stream(stream: DataFrame, config: ModelConfig, out_dir: str, c
     """Score each micro-batch of messages and write results, packed arrays and quarantine.
 
     With ``brokers`` and ``out_topic`` the packed result arrays are also
-    published, one record per input message keyed by msg_id, so a consumer
-    can drop the repeats a Kafka producer may send after a retry.
+    published (see :func:`result_records`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch of few files or topic partitions arrives in few splits;
-        # spread it over the cores before the per-message parsing.
-        messages = batch.select(*MESSAGE_COLUMNS)
-        scored = score_documents(message_daily(messages, config.as_of_year), config, precision).persist()
-        # One more parse per batch classifies every record for both the quarantine and the packing.
-        reasons = classify_messages(messages).select(
-            "msg_id", "reason", F.length("value").cast("int").alias("value_length")
-        ).persist()
+        scored = scored_users(batch.select(*MESSAGE_COLUMNS), config, precision).persist()
         try:
-            write_batch(scored.select(*RESULT_COLUMNS), f"{out_dir}/results", batch_id)
-            usable = reasons.filter(F.col("reason").isNull()).select("msg_id")
-            packed = pack_results(messages, scored, usable)
+            write_batch(scored.filter("user_pos is not null").select(*RESULT_COLUMNS), f"{out_dir}/results", batch_id)
+            packed = pack_results(scored)
             write_batch(packed, f"{out_dir}/packed", batch_id)
-            write_batch(reasons.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
+            write_batch(scored.filter("reason is not null").select("msg_id", "reason", "value_length"), f"{out_dir}/quarantine", batch_id)
             if brokers and out_topic:
-                packed.selectExpr("msg_id AS key", "result AS value").write.format("kafka").option(
+                result_records(packed, batch_id).write.format("kafka").option(
                     "kafka.bootstrap.servers", brokers
-                ).option("topic", out_topic).save()
+                ).option("topic", out_topic).option("includeHeaders", "true").save()
+            finish_batch(batch.sparkSession, out_dir, batch_id)
         finally:
             scored.unpersist()
-            reasons.unpersist()
 
     return _start(stream, handle, checkpoint, available_now, processing_time)
 
 
+def result_records(packed: DataFrame, batch_id: int) -> DataFrame:
+    """Packed results as topic records: key msg_id, value the array, header ``batch`` its batch.
+
+    A batch that is sent again after a failure repeats its keys under the same batch
+    number, so a consumer can tell repeats from results of a message's later delivery.
+    """
+    header = F.struct(F.lit("batch").alias("key"), F.lit(str(batch_id)).cast("binary").alias("value"))
+    return packed.select(F.col("msg_id").alias("key"), F.col("result").alias("value"), F.array(header).alias("headers"))
+
+
 def stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/results", RESULT_SCHEMA)
+    return read_finished(spark, out_dir, "results", RESULT_SCHEMA)
 
 
 def stream_packed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/packed", PACKED_SCHEMA)
+    return read_finished(spark, out_dir, "packed", PACKED_SCHEMA)
 
 
 def stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+    return read_finished(spark, out_dir, "quarantine", QUARANTINE_SCHEMA)

@@ -57,6 +57,18 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).drop("batch_id")
 
 
+def finish_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Record that every output of a batch under ``path`` is complete."""
+    write_batch(spark.range(1).select(F.current_timestamp().alias("finished_at")), f"{path}/finished", batch_id)
+
+
+def read_finished(spark: SparkSession, path: str, output: str, schema: str) -> DataFrame:
+    """Rows of one output under ``path``, of finished batches only, so never half a batch."""
+    finished = spark.read.schema("finished_at timestamp, batch_id bigint").parquet(f"{path}/finished").select("batch_id")
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{path}/{output}")
+    return rows.join(finished, "batch_id", "left_semi").drop("batch_id")
+
+
 def account_bucket(user_id: Column | str, buckets: int) -> Column:
     """Stable bucket of an account id in ``[0, buckets)``; NULL ids go to bucket 0."""
     col = F.col(user_id) if isinstance(user_id, str) else user_id
