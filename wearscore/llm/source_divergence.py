@@ -24,7 +24,7 @@ UNIT = 1_000_000_000
 #: Bytes of text that are cut into terms at a time.
 TEXT_BYTES = 1 << 23
 #: Most shares that a shard lays out at once: its terms times the sources of their language.
-SHARD_SHARES = 2_000_000
+SHARD_SHARES = 1 << 17
 
 _COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 
