@@ -8,15 +8,20 @@ continues from the same checkpoint.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_frames_equal
 from wearscore import jobs
+from wearscore.config import load_config
 from wearscore.plans import daily_features as daily_plan
+from wearscore.plans.scoring import latest_scores
 from wearscore.sources.tables import Tables
 from wearscore.streaming import daily as stream_daily
 from wearscore.streaming import messages as stream_messages
@@ -79,9 +84,10 @@ def test_rerun_batch_replaces_its_own_output(spark, scratch):
 def test_stream_daily_and_scores_survive_restart(spark, sf0001, scratch):
     parts = split_table(f"{sf0001}/activity_readings.parquet", f"{scratch}/cut", 3, "ingested_at")
     inbox = f"{scratch}/inbox"
-    t = jobs._tables(spark, sf0001)
-    store = stream_daily.DailyFeatureStore(t, f"{scratch}/store", jobs.DEFAULT_AS_OF_YEAR,
-                                           config=jobs._config(t), buckets=4)
+    t = Tables(spark, sf0001)
+    store = stream_daily.DailyFeatureStore(spark, f"{scratch}/store", jobs.DEFAULT_AS_OF_YEAR,
+                                           config=load_config(t.model_configs, 1), buckets=4)
+    store.merge(-1, heart_days=t.heart_days, sleep_logs=t.sleep_logs, profiles=t.profiles)
     for batch in (parts[:1], parts[1:]):
         stage(batch, inbox)
         stream_daily.maintain_daily_features(
@@ -91,23 +97,53 @@ def test_stream_daily_and_scores_survive_restart(spark, sf0001, scratch):
     assert assert_frames_equal(store.scores(), jobs.latest_scores(spark, sf0001), ["user_id"]) > 0
 
 
-def test_upsert_equals_rebuild_after_every_batch(spark, odd, scratch):
+def arrivals(tables: Tables) -> list[dict]:
+    """Three batches of all four inputs, dealt so that days and accounts are split between them."""
+    dealt = {"activity_readings": "reading_id", "heart_days": "heart_day_id", "sleep_logs": "log_id", "profiles": "profile_id"}
+    return [{name: getattr(tables, name).filter(F.pmod(F.xxhash64(key), F.lit(3)) == k) for name, key in dealt.items()} for k in range(3)]
+
+
+@pytest.mark.parametrize("features", [None, ("resting_heart_rate", "efficiency", "weight")])
+def test_store_equals_rebuild_after_every_batch(spark, odd, scratch, features):
     t = Tables(spark, odd)
-    readings = t.activity_readings
-    micros = F.unix_micros(F.col("ingested_at").cast("timestamp"))
-    cuts = readings.select(F.percentile_approx(micros, [0.3, 0.7])).first()[0]
-    batches = [micros <= cuts[0], (micros > cuts[0]) & (micros <= cuts[1]), micros > cuts[1]]
-    store = stream_daily.DailyFeatureStore(t, f"{scratch}/store", jobs.DEFAULT_AS_OF_YEAR, buckets=3)
-    so_far = F.lit(False)
-    for batch_id, cond in enumerate(batches):
-        store.merge(readings.filter(cond), batch_id)
+    config = load_config(t.model_configs, 1)
+    if features:
+        # Days need no readings then, so they depend on each account's range of days.
+        config = replace(config, features=features, center=(60.0, 90.0, 70.0), scale=(5.0, 3.0, 9.0), weights=(0.5,) * 3 * config.window_size)
+    store = stream_daily.DailyFeatureStore(spark, f"{scratch}/store", jobs.DEFAULT_AS_OF_YEAR, config, buckets=3)
+    so_far = {}
+    for batch_id, batch in enumerate(arrivals(t)):
+        before = {r["user_id"]: r for r in store.scores().collect()}
+        store.merge(batch_id, **batch)
         if batch_id == 1:
-            store.merge(readings.filter(cond), batch_id)  # the same batch again changes nothing
-        so_far = so_far | cond
-        rebuilt = daily_plan.daily_features(t.replaced(activity_readings=readings.filter(so_far)),
-                                            jobs.DEFAULT_AS_OF_YEAR)
-        assert_frames_equal(store.daily(), rebuilt, ["user_id", "day"])
-    assert assert_frames_equal(store.daily(), jobs.daily_features(spark, odd), ["user_id", "day"]) > 0
+            store.merge(batch_id, **batch)  # the same batch again changes nothing
+        so_far = {name: so_far[name].unionByName(rows) if so_far else rows for name, rows in batch.items()}
+        arrived = t.replaced(**so_far)
+        assert_frames_equal(store.daily(), daily_plan.daily_features(arrived, jobs.DEFAULT_AS_OF_YEAR), ["user_id", "day"])
+        scores = latest_scores(arrived, config)
+        assert assert_frames_equal(store.scores(), scores, ["user_id"]) > 0
+        kept = lambda r: (r["status"], r["n_days"], r["first_day"], r["latest_day"], round(r["fas"] or 0, 5)) if r else None
+        changed = {r["user_id"] for r in scores.collect() if kept(r) != kept(before.get(r["user_id"]))}
+        assert {r["user_id"] for r in store.changes().filter(f"batch_id = {batch_id}").collect()} == changed
+    assert {r["user_id"]: r["profile_id"] for r in store.profiles().collect()} == {
+        r["user_id"]: r["profile_id"] for r in jobs.current_profiles(spark, odd).collect()}
+
+
+def test_a_day_that_becomes_incomplete_brings_back_an_older_one(spark, odd, scratch):
+    t = Tables(spark, odd)
+    config = replace(load_config(t.model_configs, 1), features=("calories_mean", "resting_heart_rate"), window_size=2,
+                     center=(0.0, 0.0), scale=(1.0, 1.0), weights=(1.0,) * 4)
+    day = lambda d: f"2026-03-0{d}"
+    none = {name: spark.createDataFrame([], schema) for name, schema in stream_daily.INPUTS.items()}
+    readings = [(d, "u", "activities-calories", day(d), str(d), None, datetime(2026, 3, d)) for d in (1, 2, 3)]
+    hearts = [(10 + d, "u", day(d), 50.0 + d, True, None, [("08:00:00", 60.0)]) for d in (1, 2, 3)]
+    store = stream_daily.DailyFeatureStore(spark, f"{scratch}/store", 2026, config, buckets=2)
+    table = lambda name, rows: spark.createDataFrame(rows, stream_daily.INPUTS[name])
+    store.merge(0, activity_readings=table("activity_readings", readings), heart_days=table("heart_days", hearts))
+    assert store.scores().first()["fas"] == config.bias + 2 + 52 + 3 + 53
+    # An object with a lower id, whose resting rate is null, takes the third day's place.
+    store.merge(1, heart_days=table("heart_days", [(1, "u", day(3), None, True, None, [("08:00:00", 60.0)])]), profiles=none["profiles"])
+    assert store.scores().first()["fas"] == config.bias + 1 + 51 + 2 + 52
 
 
 def test_latest_result_per_userid_is_most_recent(spark, sf0001):

@@ -17,10 +17,9 @@ def test_merging_in_batches_equals_one_pass(spark, sf0001, scratch):
     config = load_config(tables.model_configs, 1)
     whole = rows(jobs.score_merged_uploads(spark, sf0001))
     odd, even = (tables.feed_messages.filter(f"kafka_offset % 2 = {r}") for r in (1, 0))
-    uploads.store_uploads(odd, config, f"{scratch}/1")
-    uploads.store_uploads(even, config, f"{scratch}/2", stored=f"{scratch}/1")
-    uploads.store_uploads(odd, config, f"{scratch}/3", stored=f"{scratch}/2")
-    assert rows(uploads.score_history(spark.read.parquet(f"{scratch}/3"), config)) == whole
+    for batch in (odd, even, odd):
+        uploads.store_uploads(batch, config, f"{scratch}/history", buckets=3)
+    assert rows(uploads.score_history(spark.read.parquet(f"{scratch}/history"), config)) == whole
 
 
 def test_one_valid_document_scores_like_its_message(spark, sf0001):

@@ -42,22 +42,32 @@ def linear_score_float32(vector: Column, weights: Sequence[float], bias: float)
     return (acc + F.lit(float(bias)).cast("float")).cast("float")
 
 
-def mlp_score(vector: Column, hidden_weights: Sequence[float], hidden_bias: Sequence[float],
-              weights: Sequence[float], bias: float, width: int, dtype: str = "double") -> Column:
-    """One hidden ReLU layer: fas = bias + sum_j w[j] * max(0, hb[j] + sum_i hw[j*width+i] v[i]).
+def network_score(vector: Column, layers: Sequence[tuple[Sequence[float], Sequence[float]]], dtype: str = "double") -> Column:
+    """Score of a feed-forward network with ReLU between its layers; the last layer has one unit.
 
-    ``width`` is the input length N*F; the hidden layer has ``len(hidden_bias)`` units.
+    Each layer is (weights, bias): one bias per unit, and the units' weights end to end.
     """
     arr = float_array if dtype == "float" else double_array
-    hw, hb, w = arr(hidden_weights), arr(hidden_bias), arr(weights)
     zero = F.lit(0.0).cast(dtype)
-    v = vector.cast(f"array<{dtype}>")
-    n_hidden = len(hidden_bias)
+    out = vector.cast(f"array<{dtype}>")
+    for depth, (weights, bias) in enumerate(layers, 1):
+        width = len(weights) // len(bias)
+        units = F.array(*(F.struct(arr(weights[j * width:(j + 1) * width]).alias("w"), F.lit(float(b)).cast(dtype).alias("b")) for j, b in enumerate(bias)))
+        hidden = depth < len(layers)
+
+        def outputs(x: Column, units: Column = units, hidden: bool = hidden) -> Column:
+            def unit(u: Column) -> Column:
+                value = dot(x, u["w"], zero) + u["b"]
+                return F.greatest(zero, value) if hidden else value
+
+            return F.transform(units, unit)
 
-    def unit(j: Column) -> Column:
-        row = F.slice(hw, j * width + 1, width)
-        pre = F.get(hb, j) + dot(v, row, zero)
-        return F.greatest(zero, pre)
+        # Bound to a name, so that the layer below is computed once and not for every unit.
+        out = F.transform(F.array(out), outputs)[0]
+    return out[0]
 
-    hidden = F.transform(F.sequence(F.lit(0), F.lit(n_hidden - 1)), unit)
-    return (dot(hidden, w, zero) + F.lit(float(bias)).cast(dtype)).cast(dtype)
+
+def mlp_score(vector: Column, hidden_weights: Sequence[float], hidden_bias: Sequence[float],
+              weights: Sequence[float], bias: float, dtype: str = "double") -> Column:
+    """The score of a network with one hidden layer."""
+    return network_score(vector, [(hidden_weights, hidden_bias), (weights, [bias])], dtype)

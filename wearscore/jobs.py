@@ -17,7 +17,7 @@ from wearscore.operators import heart as heart_ops
 from wearscore.operators import payload as payload_ops
 from wearscore.operators import profiles as profile_ops
 from wearscore.operators import readings as reading_ops
-from wearscore.plans import reports
+from wearscore.plans import insights, reports, stored_models
 from wearscore.operators import sleep as sleep_ops
 from wearscore.operators import windows as window_ops
 from wearscore.plans import daily_features as daily_plan
@@ -29,6 +29,7 @@ from wearscore.plans import uploads as upload_plan
 from wearscore.series import FIRST_SERIES, STATS_SERIES
 from wearscore.sources.tables import Tables, table_path
 from wearscore.streaming import daily as stream_daily
+from wearscore.streaming import files as stream_files
 from wearscore.streaming import messages as stream_messages
 from wearscore.streaming import sources as stream_sources
 from wearscore.streaming import state
@@ -138,8 +139,12 @@ def flatten_sleep_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- profiles -------------------------------------------------------------
 
 def current_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest profile snapshot of each user."""
-    return profile_ops.current_profiles(_tables(spark, tables_dir).profiles)
+    """The latest profile snapshot of each user, stored and kept current month by month of capture."""
+    profiles = _tables(spark, tables_dir).profiles
+    month = F.coalesce(F.to_date(F.date_trunc("month", "captured_at")), F.lit("1970-01-01").cast("date"))
+    store = new_store(spark, tables_dir, with_scores=False)
+    stream_daily.merge_by_arrival(store, {"profiles": profiles.withColumn("arrived", month)})
+    return store.profiles().select(*profile_ops.current_profiles(profiles).columns)
 
 
 def profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,8 +283,31 @@ def backfill_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring_plan.backfill_score_history(t, _config(t))
 
 
+def trial_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone's score history by each stored model, next to the configured one."""
+    t = _tables(spark, tables_dir)
+    return stored_models.trial_stored_models(t, cfg.valid_configs(t.model_configs))
+
+
 # ---- reports --------------------------------------------------------------
 
+def fatigue_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each person stayed fatigued."""
+    return insights.fatigue_episodes(backfill_score_history(spark, tables_dir))
+
+
+def blocking_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which missing data source keeps most people from being scored."""
+    t = _tables(spark, tables_dir)
+    return insights.blocking_sources(t, cfg.valid_configs(t.model_configs))
+
+
+def place_recent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each person's latest days stand among everyone's earlier days."""
+    t = _tables(spark, tables_dir)
+    return insights.place_recent_days(t, _config(t))
+
+
 def duplicate_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates where a source that should have one record per day has several."""
     return reports.duplicate_days_report(_tables(spark, tables_dir))
@@ -354,12 +382,12 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_result_per_userid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each userid, the result of their most recent upload message."""
-    t = _tables(spark, tables_dir)
-    results = message_plan.score_messages(_messages(t), _config(t))
-    return message_plan.latest_result_per_userid(results, _messages(t)).select(
-        "userid", "msg_id", "user_pos", "status", "fas", "timestamp"
-    )
+    """For each userid, the result of their most recent upload message, kept current as messages arrive."""
+    root = state.new_state_dir(spark, "latest-results")
+    stream_messages.keep_latest_results(
+        _stream_of(spark, tables_dir, "feed_messages"), _config(_tables(spark, tables_dir)), f"{root}/table", f"{root}/checkpoint", _buckets(spark)
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/table").select("userid", "msg_id", "user_pos", "status", "fas", "timestamp")
 
 
 def score_merged_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,7 +395,7 @@ def score_merged_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     config = _config(t)
     history = f"{state.new_state_dir(spark, 'uploads')}/history"
-    upload_plan.store_uploads(_messages(t), config, history)
+    upload_plan.store_uploads(_messages(t), config, history, _buckets(spark))
     return upload_plan.score_history(spark.read.parquet(history), config)
 
 
@@ -418,15 +446,24 @@ def write_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_messages.stream_packed(spark, _score_stream_run(spark, tables_dir))
 
 
-def _store(spark: SparkSession, tables_dir: str, with_scores: bool) -> stream_daily.DailyFeatureStore:
-    t = _tables(spark, tables_dir)
-    root = state.new_state_dir(spark, "daily")
-    # One bucket per shuffle partition: the cluster's chosen parallelism.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def _buckets(spark: SparkSession) -> int:
+    """Parts of a stored table: one per shuffle partition, the cluster's chosen parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def new_store(spark: SparkSession, tables_dir: str, with_scores: bool) -> stream_daily.DailyFeatureStore:
+    """An empty stored daily table under the session's shared folder."""
+    config = _config(_tables(spark, tables_dir)) if with_scores else None
     return stream_daily.DailyFeatureStore(
-        t, f"{root}/store", DEFAULT_AS_OF_YEAR, config=_config(t) if with_scores else None,
-        buckets=buckets,
-    )
+        spark, f"{state.new_state_dir(spark, 'daily')}/store", DEFAULT_AS_OF_YEAR, config, _buckets(spark))
+
+
+def _store_without_readings(spark: SparkSession, tables_dir: str, with_scores: bool) -> stream_daily.DailyFeatureStore:
+    """A store that has everything but the activity readings."""
+    t = _tables(spark, tables_dir)
+    store = new_store(spark, tables_dir, with_scores)
+    store.merge(-1, heart_days=t.heart_days, sleep_logs=t.sleep_logs, profiles=t.profiles)
+    return store
 
 
 def _run_store_stream(spark: SparkSession, tables_dir: str, store: stream_daily.DailyFeatureStore) -> None:
@@ -438,14 +475,14 @@ def _run_store_stream(spark: SparkSession, tables_dir: str, store: stream_daily.
 
 def stream_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily feature table maintained from the readings read as a stream."""
-    store = _store(spark, tables_dir, with_scores=False)
+    store = _store_without_readings(spark, tables_dir, with_scores=False)
     _run_store_stream(spark, tables_dir, store)
     return store.daily()
 
 
 def stream_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest scores kept current while the readings stream in."""
-    store = _store(spark, tables_dir, with_scores=True)
+    store = _store_without_readings(spark, tables_dir, with_scores=True)
     _run_store_stream(spark, tables_dir, store)
     return store.scores()
 
@@ -455,9 +492,9 @@ def upsert_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each batch holds the readings of one date of ingested_at and is merged as an upsert.
     """
-    store = _store(spark, tables_dir, with_scores=False)
+    store = _store_without_readings(spark, tables_dir, with_scores=False)
     readings = _tables(spark, tables_dir).activity_readings
-    stream_daily.upsert_by_ingestion(store, readings)
+    stream_daily.merge_by_arrival(store, {"activity_readings": readings}, "ingested_at")
     return store.daily()
 
 
@@ -480,6 +517,13 @@ def score_message_folder(spark: SparkSession, folder: str, tables_dir: str,
     return message_plan.score_message_files(message_files.scan_message_files(spark, folder), config)
 
 
+def take_in_folder(spark: SparkSession, folder: str, tables_dir: str, out: str, config_id: int = DEFAULT_CONFIG_ID) -> DataFrame:
+    """Score the upload files that came to ``folder`` since the last call with the same ``out``; returns all files taken in."""
+    config = _config(_tables(spark, tables_dir), config_id)
+    stream_files.intake_files(stream_files.file_stream(spark, folder), folder, config, out, f"{out}/checkpoint").awaitTermination()
+    return stream_files.taken_files(spark, out)
+
+
 def write_folder_results(spark: SparkSession, folder: str, tables_dir: str, out: str,
                          config_id: int = DEFAULT_CONFIG_ID) -> None:
     """Write one JSON result array per upload file of ``folder`` to the new folder ``out``."""

@@ -3,7 +3,7 @@
 The current profile is the snapshot with the greatest ``(captured_at,
 profile_id)``. That rule is a ``max`` over a struct: associative, commutative
 and idempotent, so merging snapshot batches into a stored table in any split,
-or twice, gives the same table as one pass (see :func:`merge_profiles`).
+or twice, gives the same table as one pass.
 """
 
 from __future__ import annotations
@@ -35,12 +35,6 @@ def current_profiles(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of snapshots into a stored current-profile table."""
-    cols = ["user_id", *PROFILE_SNAPSHOT_COLUMNS]
-    return current_profiles(stored.select(*cols).unionByName(batch.select(*cols)))
-
-
 def profile_columns(date_of_birth: Column, gender: Column, weight: Column,
                     height: Column, as_of_year: int | Column) -> list[Column]:
     """The five model inputs from raw profile fields (``gender`` as a variant)."""

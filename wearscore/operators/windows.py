@@ -110,11 +110,10 @@ def with_all_keys(records: DataFrame, all_keys: DataFrame,
 
 def model_score(vector: Column, config: ModelConfig, precision: str = "double") -> Column:
     """The configured model's score of a flattened window."""
-    width = config.window_size * config.n_features
     if config.model_kind == "mlp":
         return mlp_score(
             vector, config.hidden_weights, config.hidden_bias, config.weights,
-            config.bias, width, dtype="float" if precision == "float" else "double",
+            config.bias, dtype="float" if precision == "float" else "double",
         )
     if precision == "float":
         return linear_score_float32(vector, config.weights, config.bias)

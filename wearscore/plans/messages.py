@@ -198,21 +198,6 @@ def latest_result_per_userid(results: DataFrame, messages: DataFrame) -> DataFra
     )
 
 
-def merge_latest_results(stored: DataFrame, batch_latest: DataFrame) -> DataFrame:
-    """Upsert a batch's per-userid latest results into the stored table (same rule)."""
-    cols = ["userid", "msg_id", "user_pos", "status", "fas", "timestamp", "msg_ts", "kafka_offset", "kafka_partition"]
-    both = stored.select(*cols).unionByName(batch_latest.select(*cols))
-    latest = both.groupBy("userid").agg(
-        F.max(
-            F.struct("msg_ts", "kafka_offset", "kafka_partition", "user_pos", "msg_id", "status", "fas", "timestamp")
-        ).alias("r")
-    )
-    return latest.select(
-        "userid", "r.msg_id", "r.user_pos", "r.status", "r.fas", "r.timestamp",
-        "r.msg_ts", "r.kafka_offset", "r.kafka_partition",
-    )
-
-
 def score_message_files(files: DataFrame, config: ModelConfig, precision: str = "double") -> DataFrame:
     """file, user_pos, userid, status, fas, timestamp for every array element of every file.
 
@@ -225,11 +210,12 @@ def score_message_files(files: DataFrame, config: ModelConfig, precision: str =
 
 
 def quarantine_message_files(files: DataFrame) -> DataFrame:
-    """Files whose content is not a message: file, reason, value_length."""
+    """Files whose content is not a message: file, reason (``not_utf8`` for one that has no text), value_length."""
     from wearscore.operators.payload import quarantine_bad_messages
     from wearscore.sources.message_files import as_messages
 
-    return quarantine_bad_messages(as_messages(files)).withColumnRenamed("msg_id", "file")
+    reason = F.when(F.col("value_length").isNull(), "not_utf8").otherwise(F.col("reason"))
+    return quarantine_bad_messages(as_messages(files)).withColumn("reason", reason).withColumnRenamed("msg_id", "file")
 
 
 def write_results_per_file(files: DataFrame, config: ModelConfig, folder: str) -> None:

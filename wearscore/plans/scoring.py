@@ -77,7 +77,7 @@ def accepted_scores(tables: Tables, config: ModelConfig, precision: str = "doubl
     return score_windows(windows, config, precision).select("user_id", "latest_day", "fas")
 
 
-def _daily_of_configs(tables: Tables, configs: list[ModelConfig], root: str) -> list[DataFrame]:
+def daily_of_configs(tables: Tables, configs: list[ModelConfig], root: str) -> list[DataFrame]:
     """The daily table as each configuration reads it, built once and stored under ``root``."""
     year = configs[0].as_of_year
     needed = list(dict.fromkeys(column for c in configs for column in c.columns))
@@ -94,7 +94,7 @@ def _scored_windows(tables: Tables, configs: list[ModelConfig], job: str) -> lis
     all_users(tables).write.parquet(f"{root}/users")
     users = tables.spark.read.parquet(f"{root}/users")
     return [score_windows(feature_windows(daily, users, c), c)
-            for c, daily in zip(configs, _daily_of_configs(tables, configs, root))]
+            for c, daily in zip(configs, daily_of_configs(tables, configs, root))]
 
 
 def score_by_config(tables: Tables, configs: list[ModelConfig]) -> DataFrame:
@@ -141,7 +141,7 @@ def feature_drift(tables: Tables, configs: list[ModelConfig]) -> DataFrame:
         return tables.spark.createDataFrame([], FEATURE_DRIFT)
     root = new_state_dir(tables.spark, "feature-drift")
     parts = []
-    for c, daily in zip(configs, _daily_of_configs(tables, configs, root)):
+    for c, daily in zip(configs, daily_of_configs(tables, configs, root)):
         values = [F.struct(F.lit(name).alias("feature"), ((F.nanvl(F.col(column).cast("double"), F.lit(None)) - center) / scale_).alias("x"))
                   for name, column, center, scale_ in zip(c.features, c.columns, c.center, c.scale)]
         weekly = daily.select(
@@ -167,14 +167,19 @@ def outcome_counts(scores: DataFrame, max_data_staleness: int) -> DataFrame:
 
 
 def backfill_score_history(tables: Tables, config: ModelConfig) -> DataFrame:
-    """The score each user would have had on each complete day.
+    """The score each user would have had on each complete day."""
+    return score_history(config_daily(tables, config), config).drop("vector")
+
+
+def score_history(daily: DataFrame, config: ModelConfig) -> DataFrame:
+    """Window, status and score of each user on each complete day of the daily table.
 
     A sliding frame of the N latest complete days up to each day replaces N
     separate jobs: one partition by user, one ordered pass, and arrays of at
     most N days per row.
     """
     n = config.window_size
-    days = complete_days(config_daily(tables, config), config).withColumn(
+    days = complete_days(daily, config).withColumn(
         "scaled", scale(F.col("features"), config.center, config.scale)
     )
     frame = Window.partitionBy("user_id").orderBy("day").rowsBetween(-(n - 1), 0)
@@ -193,5 +198,5 @@ def backfill_score_history(tables: Tables, config: ModelConfig) -> DataFrame:
         "n_days",
         "first_day",
         status.alias("status"),
-        F.when(status == "ok", model_score(vector, config)).alias("fas"),
-    )
+        F.when(status == "ok", vector).alias("vector"),
+    ).withColumn("fas", F.when(F.col("status") == "ok", model_score(F.col("vector"), config)))

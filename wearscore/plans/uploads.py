@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wearscore.config import ModelConfig
 from wearscore.operators.windows import feature_windows, score_windows
 from wearscore.plans.messages import KEYS, message_daily
+from wearscore.streaming.state import upsert_latest
 
 ARRIVAL = ["msg_ts", "kafka_offset", "kafka_partition", "user_pos"]
 
@@ -39,15 +40,9 @@ def upload_history(messages: DataFrame, config: ModelConfig) -> DataFrame:
     return _latest_rows(rows.join(messages.select("msg_id", *ARRIVAL[:3]), "msg_id"))
 
 
-def store_uploads(messages: DataFrame, config: ModelConfig, folder: str, stored: str | None = None) -> None:
-    """Merge ``messages`` into the history in folder ``stored``, if any, and write it to the new folder ``folder``.
-
-    The old folder stays as it is, so a merge that fails can simply run again.
-    """
-    history = upload_history(messages, config)
-    if stored is not None:
-        history = _latest_rows(messages.sparkSession.read.parquet(stored).unionByName(history))
-    history.write.parquet(folder)
+def store_uploads(messages: DataFrame, config: ModelConfig, folder: str, buckets: int) -> None:
+    """Merge ``messages`` into the history stored in ``folder``, rewriting only the parts with their userids."""
+    upsert_latest(upload_history(messages, config), folder, ["userid", "day"], ARRIVAL, buckets)
 
 
 def score_history(history: DataFrame, config: ModelConfig) -> DataFrame:

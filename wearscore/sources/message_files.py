@@ -37,20 +37,25 @@ def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
     return names
 
 
+def file_texts(files: DataFrame) -> DataFrame:
+    """msg_id and text of whole files (path, content); the text is null where the bytes aren't UTF-8."""
+    return files.select(
+        file_message_id(F.col("path")).alias("msg_id"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("value"),
+    )
+
+
 def scan_message_files(spark: SparkSession, folder: str) -> DataFrame:
     """msg_id (file name without '.json') and value (whole content as UTF-8 text).
 
-    An empty file gives the value ''.
+    An empty file gives the value '', one that isn't UTF-8 a null.
     """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"*{FILE_SUFFIX}")
         .load(folder)
     )
-    found = files.select(
-        file_message_id(F.col("path")).alias("msg_id"),
-        F.decode(F.col("content"), "UTF-8").alias("value"),
-    )
+    found = file_texts(files)
     empty = [(n[: -len(FILE_SUFFIX)], "") for n in empty_file_names(spark, folder)]
     if not empty:
         return found

@@ -141,6 +141,14 @@ MODEL_CONFIGS = T.StructType(
     ]
 )
 
+MODEL_FILES = T.StructType(
+    [
+        T.StructField("config_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "activity_readings": ACTIVITY_READINGS,
     "heart_days": HEART_DAYS,
@@ -148,6 +156,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "profiles": PROFILES,
     "feed_messages": FEED_MESSAGES,
     "model_configs": MODEL_CONFIGS,
+    "model_files": MODEL_FILES,
 }
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearscore.config import ModelConfig
-from wearscore.plans.messages import RESULT_COLUMNS, pack_results, scored_users
-from wearscore.streaming.state import finish_batch, read_finished, write_batch
+from wearscore.plans.messages import RESULT_COLUMNS, latest_result_per_userid, pack_results, scored_users
+from wearscore.streaming.state import finish_batch, read_finished, upsert_latest, write_batch
 
 MESSAGE_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "msg_ts", "value"]
 RESULT_SCHEMA = "msg_id string, user_pos int, userid string, status string, fas double, timestamp string"
@@ -84,6 +84,18 @@ def score_message_stream(stream: DataFrame, config: ModelConfig, out_dir: str, c
     return _start(stream, handle, checkpoint, available_now, processing_time)
 
 
+def keep_latest_results(stream: DataFrame, config: ModelConfig, path: str, checkpoint: str, buckets: int,
+                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep the table at ``path`` current: for each userid, the result of its most recent message."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select(*MESSAGE_COLUMNS)
+        latest = latest_result_per_userid(scored_users(messages, config), messages)
+        upsert_latest(latest, path, ["userid"], ["msg_ts", "kafka_offset", "kafka_partition", "user_pos"], buckets)
+
+    return _start(stream, handle, checkpoint, available_now, processing_time)
+
+
 def result_records(packed: DataFrame, batch_id: int) -> DataFrame:
     """Packed results as topic records: key msg_id, value the array, header ``batch`` its batch.
 

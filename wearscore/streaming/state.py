@@ -13,6 +13,7 @@ repeats or loses rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,16 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/wearscore-{job}-{uuid.uuid4().hex}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into ``path/batch_id=<id>``, replacing an earlier try."""
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", folders: Sequence[str] = ()) -> None:
+    """Write one micro-batch into ``path/batch_id=<id>``, replacing an earlier try.
+
+    The values of ``folders`` become folders below that.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *folders)
         .format(fmt)
         .save(path)
     )
@@ -75,6 +79,26 @@ def account_bucket(user_id: Column | str, buckets: int) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(col), F.lit(buckets)), F.lit(0)).cast("int")
 
 
+def upsert_latest(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int) -> None:
+    """Keep the row with the greatest ``order`` for each combination of ``keys`` in the table at ``path``.
+
+    Batches may come in any order, or twice. Only the buckets with keys of the batch are
+    read and written; the first key decides the bucket. A table keeps its number of buckets.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("bucket", account_bucket(keys[0], buckets)).persist()
+    try:
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        both = rows
+        if path_exists(spark, path):
+            both = rows.unionByName(spark.read.schema(rows.schema).parquet(path).filter(F.col("bucket").isin(touched)))
+        values = [*order, *(c for c in rows.columns if c not in (*keys, *order, "bucket"))]
+        latest = both.groupBy("bucket", *keys).agg(F.max(F.struct(*values)).alias("latest"))
+        overwrite_buckets(latest.select(*keys, "latest.*", "bucket"), path)
+    finally:
+        rows.unpersist()
+
+
 def overwrite_buckets(df: DataFrame, path: str) -> None:
     """Replace the ``bucket`` partitions present in ``df``; other buckets stay.
 
