@@ -6,7 +6,7 @@ higher-order expression evaluated on the executors with no Python worker.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,24 +47,25 @@ def network_score(vector: Column, layers: Sequence[tuple[Sequence[float], Sequen
 
     Each layer is (weights, bias): one bias per unit, and the units' weights end to end.
     """
-    arr = float_array if dtype == "float" else double_array
-    zero = F.lit(0.0).cast(dtype)
     out = vector.cast(f"array<{dtype}>")
     for depth, (weights, bias) in enumerate(layers, 1):
-        width = len(weights) // len(bias)
-        units = F.array(*(F.struct(arr(weights[j * width:(j + 1) * width]).alias("w"), F.lit(float(b)).cast(dtype).alias("b")) for j, b in enumerate(bias)))
-        hidden = depth < len(layers)
+        # Bound to a name, so that the layer below is computed once and not for every unit.
+        out = F.transform(F.array(out), _layer(weights, bias, dtype, relu=depth < len(layers)))[0]
+    return out[0]
 
-        def outputs(x: Column, units: Column = units, hidden: bool = hidden) -> Column:
-            def unit(u: Column) -> Column:
-                value = dot(x, u["w"], zero) + u["b"]
-                return F.greatest(zero, value) if hidden else value
 
-            return F.transform(units, unit)
+def _layer(weights: Sequence[float], bias: Sequence[float], dtype: str, relu: bool) -> Callable[[Column], Column]:
+    """The outputs of one layer for an array of inputs."""
+    arr = float_array if dtype == "float" else double_array
+    width = len(weights) // len(bias)
+    units = F.array(*(F.struct(arr(weights[j * width:(j + 1) * width]).alias("w"), F.lit(float(b)).cast(dtype).alias("b")) for j, b in enumerate(bias)))
+    zero = F.lit(0.0).cast(dtype)
 
-        # Bound to a name, so that the layer below is computed once and not for every unit.
-        out = F.transform(F.array(out), outputs)[0]
-    return out[0]
+    def outputs(x: Column) -> Column:
+        value = lambda u: dot(x, u["w"], zero) + u["b"]
+        return F.transform(units, (lambda u: F.greatest(zero, value(u))) if relu else value)
+
+    return outputs
 
 
 def mlp_score(vector: Column, hidden_weights: Sequence[float], hidden_bias: Sequence[float],
