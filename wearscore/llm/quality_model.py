@@ -38,7 +38,8 @@ def statistics(column: pa.Array) -> np.ndarray:
     word_of = np.searchsorted(bounds, starts, "right") - 1
     words = np.bincount(word_of, minlength=texts)
     hashes = span_hashes(data, starts, ends)
-    pairs = mix(hashes[:-1]) + hashes[1:]
+    paired = np.flatnonzero(word_of[:-1] == word_of[1:])  # a text's last word isn't followed by the next text's first
+    pairs = mix(hashes[paired]) + hashes[paired + 1]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[1:] = data == 0x0A
     breaks[bounds] = True
@@ -50,7 +51,7 @@ def statistics(column: pa.Array) -> np.ndarray:
     return np.column_stack([
         per(kinds, sizes[:, None]), np.log1p(sizes), per(sizes, words), per(words, lines), per(ended_by_mark, words),
         per(_distinct(hashes, word_of, texts), words),
-        per(_distinct(pairs, word_of[:-1], texts) if len(pairs) else np.zeros(texts), words),
+        per(_distinct(pairs, word_of[paired], texts) if len(pairs) else np.zeros(texts), words),
         per(_distinct(span_hashes(data, at[:-1], at[1:]), line_of, texts), lines),
     ])
 
