@@ -17,7 +17,7 @@ def content_hash(sha256: Column) -> Column:
 
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    keep_largest: bool = False, hash_of: Callable[[Column], Column] = content_hash,
+    keep_largest: bool = False, hash_of: Callable[[Column], Column] = content_hash, salts: int = 32,
 ) -> DataFrame:
     """Group rows whose texts are equal after lower-casing A-Z, and choose the one that stays.
 
@@ -27,28 +27,23 @@ def exact_duplicates(
     text count towards the size and share one decision. A group without any id
     has a null ``keep_id`` and is kept. An empty table gives an empty result.
 
-    Texts are grouped by hash and bytes. This collapses copies before anything is
-    shuffled, so a group of any size is cheap. Members find their group by hash
-    alone. Where different texts share a hash, they are told apart by their text:
-    with 128 bits no such case is expected in 10^15 documents, so those few groups
-    are broadcast.
+    Texts are grouped by hash and bytes, which collapses copies before anything is
+    shuffled; no other step moves texts. Only groups with copies are then looked up, by
+    the whole SHA-256 digest and one of ``salts`` keys, so that the members of one huge
+    group are spread over many tasks. Should two texts ever share that digest, the job fails.
     """
     text = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("text_sha256", F.sha2("text", 256))
-    rows = rows.withColumn("hash", hash_of(F.col("text_sha256")))
     kept_id = F.max("id") if keep_largest else F.min("id")
-    groups = rows.groupBy("hash", "text").agg(kept_id.alias("keep_id"), F.count("*").alias("group_size"))
-    by_hash = groups.groupBy("hash").agg(
+    groups = rows.withColumn("hash", hash_of(F.col("text_sha256"))).groupBy("hash", "text").agg(
+        F.any_value("text_sha256").alias("text_sha256"), kept_id.alias("keep_id"), F.count("*").alias("group_size"))
+    copies = groups.filter("group_size > 1").groupBy("text_sha256").agg(
         F.count("*").alias("texts"), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
-    clashes = by_hash.filter("texts > 1").select("hash")
-    apart = groups.join(F.broadcast(clashes), "hash", "left_semi").select(
-        "hash", "text", F.struct("keep_id", "group_size").alias("own"))
-    found = (
-        rows.join(F.broadcast(apart), ["hash", "text"], "left").drop("text")
-        .join(by_hash, "hash")
-        .select("id", "text_sha256", *(
-            F.when(F.col("own").isNotNull(), F.col(f"own.{c}")).otherwise(F.col(c)).alias(c)
-            for c in ("keep_id", "group_size")))
-    )
+    unlike = F.raise_error(F.concat(F.lit("different texts share the SHA-256 digest "), "text_sha256")).cast("long")
+    copies = copies.withColumn("group_size", F.when(F.col("texts") == 1, F.col("group_size")).otherwise(unlike)).drop("texts")
+    dealt = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    found = rows.drop("text").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int")).join(dealt, ["text_sha256", "salt"], "left")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return found.select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        F.col("id").alias(id_col), keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
