@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -153,7 +154,7 @@ class PackingPlan:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, salts: int = 64,
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
 ) -> DataFrame:
     """A place for every document in as few sequences of ``capacity`` tokens as the plan can find.
 
@@ -167,6 +168,8 @@ def pack_documents(
     of their own. An empty table gives an empty result.
     """
     pieces = saved(token_pieces(docs, tokenizer_path, id_col, text_col, capacity), "token-pieces")
+    # Most pieces may have one length, so its parts grow in number and in size with all pieces.
+    salts = isqrt(pieces.count()) // 8 + 1
     pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)))
     by_salt = pieces.groupBy("length", "salt").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
