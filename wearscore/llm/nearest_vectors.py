@@ -87,13 +87,14 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
 
 def nearest_vectors(
     vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-    curves: int = 3, dims: int = 6, bits: int = 8, block: int = 2048,
+    curves: int = 3, dims: int = 6, bits: int = 8, block: int = 2048, exact: bool = True,
 ) -> DataFrame:
     """The ``k`` nearest of all other vectors for each row where the SQL condition ``is_query`` holds.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double
     precision. Ties go to the smaller id. With fewer than ``k`` others, all are
-    returned.
+    returned. Without ``exact``, only the windows along the curves are searched: the
+    work then grows with the vectors alone, but some neighbours are missed.
 
     Ids are integers. Vectors that are null, empty or zero, or hold null, infinite
     or undefined components take no part, nor do rows with a null id or vectors
@@ -139,6 +140,8 @@ def nearest_vectors(
                 before_ids, before = ids, v
 
     found = _top(ordered.mapInArrow(search_windows, "query_id long, vec_id long, score double"), k)
+    if not exact:
+        return found.select("query_id", "rank", "vec_id", "score")
     reached = saved(found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least")), "reached")
 
     def blocks(asking: bool):

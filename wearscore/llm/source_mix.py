@@ -129,12 +129,24 @@ def mix_sources(
         F.coalesce(words, F.lit(0)).alias("words"))
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as the mix reads them: each document as often as its words are taken, rounded.
+def mixed_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id", slots: int = 1 << 18, **options) -> DataFrame:
+    """``docs`` as the mix reads them, in the order of the schedule: each document as often as its words are taken, rounded.
 
-    Documents without words add nothing to a mix and are left out.
+    A document stands where its first block is read, and its repeats as much later as
+    the source's line takes to begin again. So every stretch of the result holds the
+    sources in about their target proportions.
+
+    Documents without words add nothing to a mix and are left out. Rows that share an
+    id, or have none, are repeated alike.
     """
-    taken = mix_sources(docs, weights, id_col, **options).groupBy(id_col).agg(
-        F.floor(F.try_divide(F.sum("words"), F.max("size")) + 0.5).cast("int").alias("_copies")).filter("_copies > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return docs.join(taken, id_col).withColumn("_copy", copies).select(*docs.columns)
+    parts = mix_sources(docs, weights, id_col, slots=slots, **options)
+    # Rows of one id lie at different places of their source's line; what isn't read has one row each.
+    sizes = F.when(F.col("line_place").isNull(), F.sum("size")).otherwise(F.max("size"))
+    taken = parts.withColumn("line_place", F.col("start") % F.col("source_size")).groupBy(id_col, "line_place").agg(
+        F.sum("words").alias("words"), sizes.alias("size"), F.min("slot").alias("slot"), F.max(F.col("source_size") / F.col("target")).alias("again"))
+    taken = taken.groupBy(F.col(id_col).alias("_id")).agg(
+        F.floor(F.try_divide(F.sum("words"), F.sum("size")) + 0.5).cast("int").alias("_copies"),
+        F.min("slot").alias("_slot"), F.max("again").alias("_again")).filter("_copies > 0")
+    copies = docs.join(taken, docs[id_col].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    placed = copies.withColumn("_place", F.col("_slot") + F.col("_copy") * F.col("_again") * slots)
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(*docs.columns)
