@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearscore.llm.exact_duplicates import exact_duplicates
 from wearscore.llm.near_duplicates import near_duplicates
@@ -18,6 +19,7 @@ from wearscore.llm.queries import SOURCE_WEIGHTS
 from wearscore.llm.sequence_packing import pack_documents
 from wearscore.llm.source_mix import mixed_documents
 from wearscore.llm.tables import saved
+from wearscore.llm.text_columns import lower_ascii
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,19 +29,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts; rows that repeat a document go too."""
-    copies = exact_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """One document of each group of equal texts; rows that repeat a document go too.
+
+    Rows are told apart by id and text, so an id that stands on two texts can lose one and keep the other.
+    """
+    same_text = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
+    copies = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_id"), "text_sha256")
+    rest = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & (same_text == copies["text_sha256"]), "left_anti")
+    return rest.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its five-word shingles."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id")
+    """One document of each group that shares at least 80% of its five-word shingles.
+
+    Rows that share an id stay if any of them does. Rows without an id stay.
+    """
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as a mix of the sources by weight reads them."""
+    """Documents as often as a mix of the sources by weight reads them, in the order in which it does."""
     return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
