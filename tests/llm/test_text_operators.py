@@ -194,3 +194,36 @@ def test_common_replies_stay_in_their_conversation(spark, parts):
     rows = quotation_threads(spark.createDataFrame(mails, "message_id long, text string"), parts=parts).collect()
     assert {r["message_id"]: (r["reply_to"], r["conversation_id"]) for r in rows} == {
         1: (None, 1), 2: (1, 1), 3: (None, 3), 4: (3, 3), 5: (2, 1), 6: (4, 3), 7: (4, 3)}
+
+
+def test_trimmed_quotes_match_a_plain_search(spark):
+    """Each mail quotes one line, or some, of an earlier paragraph, under a line that announces the quote."""
+    # Made-up mails.
+    rng = random.Random(3)
+    mails, said, want = [], {}, {}
+    for i in range(1, 120):
+        lines = [f"{rng.choice(['boat', 'train', 'bus'])} {rng.randint(1, 40)} leaves at {rng.randint(1, 12)}" for _ in range(rng.randint(2, 5))]
+        quoted = []
+        if said and rng.random() < 0.8:
+            source = said[rng.choice(list(said))]
+            start = rng.randrange(len(source))
+            quoted = source[start: start + rng.randint(1, 3)]
+            exact = [k for k, v in said.items() if v == quoted]
+            longest = max(quoted, key=lambda line: (len(line), line))
+            want[i] = max(exact or [k for k, v in said.items() if longest in v])
+        announced = ["On Monday, Ann wrote:", ""] if quoted else []
+        mails.append((i, "\n".join([*announced, *(f"> {line.upper()}" for line in quoted), "", *lines])))
+        said[i] = lines
+    rows = quotation_threads(spark.createDataFrame(mails, "message_id long, text string"), parts=5).collect()
+    assert {r["message_id"]: r["reply_to"] for r in rows if r["reply_to"]} == want
+    assert {r["message_id"]: r["text"].split("\n") for r in rows} == said
+
+
+def test_only_lines_before_a_quote_announce_it(spark):
+    # Made-up mails; the last one quotes a mail that has a quote with its announcement.
+    mails = [
+        (1, "On Sunday Bob wrote:\nnothing"), (2, "On Monday, Ann wrote:\n> nothing\nSee above:\n> nothing"),
+        (3, "> On Monday, Ann wrote:\n>> nothing\n> See above:\nYes")]
+    rows = quotation_threads(spark.createDataFrame(mails, "message_id long, text string")).orderBy("message_id").collect()
+    assert [(r["reply_to"], r["text"]) for r in rows] == [
+        (None, "On Sunday Bob wrote:\nnothing"), (1, "See above:"), (2, "Yes")]
