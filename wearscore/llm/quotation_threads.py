@@ -131,16 +131,20 @@ def quotation_threads(messages: DataFrame, id_col: str = "message_id", text_col:
         .groupBy("id").agg(F.min(F.struct("level", "match", (-F.col("original")).alias("latest")))["latest"].alias("latest"))
         .select("id", (-F.col("latest")).alias("reply_to")))
 
-    # Each round doubles the distance to the known forebear, until all have reached their first message.
-    paths = saved(links.select("id", "reply_to", F.col("reply_to").alias("forebear"), F.lit(1).alias("depth")), "reply-links")
-    while True:
-        further = paths.select(F.col("id").alias("forebear"), F.col("forebear").alias("next"), F.col("depth").alias("more"))
-        joined = saved(paths.join(further, "forebear", "left"), "reply-paths")
-        paths = joined.select(
-            "id", "reply_to", F.coalesce("next", "forebear").alias("forebear"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if joined.filter("next is not null").isEmpty():
-            break
-
-    return read.join(paths, "id", "left").select(
+    links = saved(links, "reply-links")
+    answers = links.select(F.col("id").alias("reply_to"), F.lit(True).alias("answers"))
+    paths = saved(links.join(answers, "reply_to", "left").select(
+        "id", "reply_to", F.col("reply_to").alias("forebear"), F.lit(1).alias("depth"), F.isnull("answers").alias("ended")), "reply-paths")
+
+    # Each round doubles the distance to the known forebear of those that haven't reached their first message.
+    ended, under_way = paths.filter("ended"), paths.filter("not ended")
+    while not under_way.isEmpty():
+        further = ended.union(under_way).select(
+            F.col("id").alias("forebear"), F.col("forebear").alias("next"), F.col("depth").alias("more"), F.col("ended").alias("arrives"))
+        paths = saved(under_way.drop("ended").join(further, "forebear").select(
+            "id", "reply_to", F.col("next").alias("forebear"), (F.col("depth") + F.col("more")).alias("depth"), F.col("arrives").alias("ended")), "reply-paths")
+        ended, under_way = ended.union(paths.filter("ended")), paths.filter("not ended")
+
+    return read.join(ended, "id", "left").select(
         F.col("id").alias(id_col), "reply_to", F.coalesce("forebear", "id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"), "text")
