@@ -21,17 +21,23 @@ from wearscore.config import ModelConfig
 from wearscore.functions.scoring import linear_score, linear_score_float32, mlp_score, scale
 
 
+def is_complete(config: ModelConfig) -> Column:
+    """Whether a row of the daily table has all configured features (NaN counts as missing)."""
+    ok = F.lit(True)
+    for name in config.columns:
+        value = F.col(name).cast("double")
+        ok = ok & value.isNotNull() & ~F.isnan(value)
+    return ok
+
+
 def complete_days(daily: DataFrame, config: ModelConfig,
                   keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Days whose configured features are all present (NaN counts as missing).
 
     Columns: keys, day, features (array of doubles in the configured order).
     """
-    cols = [F.col(c).cast("double") for c in config.columns]
-    ok = F.lit(True)
-    for c in cols:
-        ok = ok & c.isNotNull() & ~F.isnan(c)
-    return daily.filter(ok).select(*keys, "day", F.array(*cols).alias("features"))
+    features = F.array(*(F.col(c).cast("double") for c in config.columns))
+    return daily.filter(is_complete(config)).select(*keys, "day", features.alias("features"))
 
 
 def last_n_days(complete: DataFrame, n: int, keys: Sequence[str] = ("user_id",)) -> DataFrame:
