@@ -6,12 +6,15 @@ import json
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_frames_equal
 from wearscore import jobs
 from wearscore.plans import messages as message_plan
+from wearscore.plans.publish import publish_messages
 from wearscore.series import SERIES_NAMES
 
 
@@ -104,18 +107,53 @@ def test_publish_messages_by_brute_force(spark, sf0001):
         ]
 
 
-def test_published_messages_score_like_documents(spark, sf0001):
-    published = jobs.publish_messages(spark, sf0001).select(
+def test_published_messages_score_like_the_tables(spark, sf0001):
+    t = jobs._tables(spark, sf0001)
+    # One unreadable reading rejects a whole document, while the tables only leave that reading out.
+    readable = t.activity_readings.join(jobs.quarantine_bad_readings(spark, sf0001), "reading_id", "left_anti")
+    published = publish_messages(t.replaced(activity_readings=readable)).select(
         F.col("msg_id").cast("string").alias("msg_id"),
         F.lit(0).alias("kafka_partition"),
         F.col("msg_id").alias("kafka_offset"),
         F.lit(None).cast("timestamp_ntz").alias("msg_ts"),
         "value",
     )
-    t = jobs._tables(spark, sf0001)
     scored = message_plan.score_messages(published, jobs._config(t))
     # Every published document gets exactly one result, under its own userid.
     got = sorted(r["userid"] for r in scored.select("userid").collect())
     want = sorted(r["user_id"] for r in jobs._tables(spark, sf0001).profiles.select("user_id").distinct().collect())
     assert len(got) == len(set(got)) == published.count() * 10 - (10 - len(got) % 10) % 10
     assert set(want) <= set(got)
+    of_tables = {r["user_id"]: (r["status"], r["fas"]) for r in jobs.latest_scores(spark, sf0001).collect()}
+    of_messages = {r["userid"]: (r["status"], r["fas"]) for r in scored.filter("status not in ('missing_field', 'bad_value')").collect()}
+    assert any(fas is not None for _, fas in of_messages.values())
+    for user, (status, fas) in of_messages.items():
+        want_status, want_fas = of_tables[user]
+        assert status == want_status and (fas == want_fas or abs(fas - want_fas) < 1e-9), user
+
+
+@pytest.mark.parametrize("config_id, job", [(1, jobs.score_messages), (1, jobs.score_messages_float32), (2, jobs.score_messages_network)])
+def test_scores_equal_plain_numpy_over_the_daily_rows(spark, sf0001, config_id, job):
+    config = jobs._config(jobs._tables(spark, sf0001), config_id)
+    days = defaultdict(list)
+    for r in jobs.message_daily_features(spark, sf0001).select("msg_id", "user_pos", "day", *config.columns).collect():
+        if all(r[c] is not None for c in config.columns):
+            days[r["msg_id"], r["user_pos"]].append((r["day"], [float(r[c]) for c in config.columns]))
+    seen = set()
+    for r in job(spark, sf0001).filter("status not in ('missing_field', 'bad_value')").collect():
+        window = sorted(days[r["msg_id"], r["user_pos"]])[-config.window_size:]
+        seen.add(r["status"])
+        if len(window) < config.window_size:
+            assert (r["status"], r["fas"]) == ("too_few_days", None)
+        elif (window[-1][0] - window[0][0]).days > config.max_data_staleness:
+            assert (r["status"], r["fas"]) == ("stale_window", None)
+        else:
+            vector = ((np.array([x for _, x in window]) - config.center) / config.scale).ravel()
+            if config.model_kind == "mlp":
+                hidden = np.reshape(config.hidden_weights, (len(config.hidden_bias), -1)) @ vector + config.hidden_bias
+                vector = np.maximum(hidden, 0)
+            want = vector @ np.array(config.weights) + config.bias
+            error = 1e-4 if job is jobs.score_messages_float32 else 1e-9
+            assert r["status"] == "ok" and r["fas"] == pytest.approx(want, rel=error, abs=error)
+            assert r["timestamp"] == f"{window[-1][0]} 00:00:00"
+    assert "ok" in seen
