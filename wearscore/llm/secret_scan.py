@@ -18,6 +18,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearscore.llm.tables import saved
+
 #: Alternatives that a trigram query may spell out before it settles for less.
 MOST_STRINGS = 64
 
@@ -96,21 +98,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def trigram_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
-    """(trigram, id) for each of ``trigrams`` and each text of (id, text) that holds it in any case."""
+    """(block, trigram, rows): for each of ``trigrams`` the texts of a block that hold it in any case.
+
+    ``docs`` has (id, text). A block is one partition of it, so that no list outgrows
+    one task's share of the texts; ``rows`` holds each id once, as a structure.
+    """
     wanted = F.array(*map(F.lit, sorted(trigrams)))
     held = _let(F.lower("text"), lambda text: F.filter(wanted, lambda t: F.contains(text, t)))
-    return docs.select(F.explode(held).alias("trigram"), "id")
+    entries = docs.withColumn("block", F.spark_partition_id()).select("block", F.explode(held).alias("trigram"), F.struct("id").alias("row"))
+    return entries.groupBy("block", "trigram").agg(F.collect_set("row").alias("rows"))
 
 
 def candidates(postings: DataFrame, queries: dict[str, list[set[frozenset[str]]]]) -> DataFrame:
     """(id, kinds): the documents in which the trigram queries of some kinds hold."""
-    held = F.col("held")
-    holds = lambda trigrams: F.size(F.array_except(F.array(*map(F.lit, sorted(trigrams))), held)) == 0
-    answers = [
-        F.when(reduce(Column.__and__, (reduce(Column.__or__, map(holds, any_of)) for any_of in query)), F.lit(kind))
-        for kind, query in queries.items()]
-    found = postings.groupBy("id").agg(F.collect_set("trigram").alias("held"))
-    return found.select("id", F.array_compact(F.array(*answers)).alias("kinds")).filter(F.size("kinds") > 0)
+    index = postings.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "rows"))).alias("index"))
+    none = F.array().cast(postings.schema["rows"].dataType)
+    rows = lambda trigram: F.coalesce(F.try_element_at("index", F.lit(trigram)), none)
+    all_of = lambda trigrams: reduce(F.array_intersect, map(rows, sorted(trigrams)))
+    any_of = lambda parts: reduce(F.array_union, map(all_of, sorted(parts, key=sorted)))
+    answers = F.array(*(
+        F.struct(F.lit(kind).alias("kind"), reduce(F.array_intersect, map(any_of, query)).alias("rows")) for kind, query in queries.items()))
+    found = index.select(F.explode(answers).alias("answer")).select("answer.kind", F.explode("answer.rows").alias("row"))
+    return found.groupBy("row.id").agg(F.collect_set("kind").alias("kinds"))
 
 
 def _running_totals(sizes: Column, block: int = 256) -> Column:
@@ -155,8 +164,8 @@ def find_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, id_col: str =
     queries = {r.kind: query for r in rules if (query := trigram_query(r.pattern))}
     trigrams = {t for query in queries.values() for any_of in query for part in any_of for t in part}
     if trigrams:
-        found = candidates(trigram_postings(docs, trigrams), queries)
-        found = found.withColumnRenamed("id", "found_id")
+        # Written first, so that Spark knows how few they are: only too many to broadcast make it shuffle the texts.
+        found = saved(candidates(trigram_postings(docs, trigrams), queries), "secret-candidates").withColumnRenamed("id", "found_id")
         docs = docs.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
     else:
         docs = docs.withColumn("kinds", F.lit(None).cast("array<string>"))
