@@ -63,6 +63,40 @@ def test_near_copies_among_many_texts_on_one_template(spark, monkeypatch, block)
     assert {r["doc_id"]: r["component_id"] for r in rows if not r["kept"]} == {31: 30, 51: 50}
 
 
+def test_split_buckets_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", 1 << 12)
+    # Texts of many lengths on one template, with words of their own from a small pool: similar, nearly similar and chained.
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(60)]
+    pool = [f"p{i}" for i in range(40)]
+    docs = [(n, " ".join(template[: rng.randint(52, 60)] + rng.sample(pool, rng.randint(0, 14)))) for n in range(150)]
+    sets = {n: set(text.split()) for n, text in docs}
+    component = {n: n for n in sets}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    for _ in docs:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    rows = near_duplicates(table(spark, docs), width=1, percent=90, bands=16, rows=1).collect()
+    assert 10 < len(set(component.values())) < 140
+    assert {r["doc_id"]: r["component_id"] for r in rows} == component
+
+
+def test_similar_sets_share_a_first_shingle():
+    rng = np.random.default_rng(2)
+    near = 0
+    for _ in range(3000):
+        percent = int(rng.choice([50, 80, 85, 100]))
+        common = rng.choice(400, rng.integers(1, 60), replace=False)
+        x, y, hub = (np.unique(np.concatenate([common, rng.integers(0, 400, rng.integers(0, n))])).astype(np.uint64) for n in (12, 12, 80))
+        x, y = sorted((x, y), key=len)
+        both = len(np.intersect1d(x, y))
+        if 100 * both >= percent * (len(x) + len(y) - both):
+            near += 1
+            (of_x, counting), (of_y, _) = (near_duplicates_module.first_shingles(s, hub, percent) for s in (x, y))
+            assert np.isin(of_x[:counting], of_y).any()
+    assert near > 500
+
+
 def test_near_duplicates_of_no_documents_and_repeated_rows(spark):
     assert near_duplicates(table(spark, [])).collect() == []
     rows = near_duplicates(table(spark, [(1, "a b c"), (1, "a b c"), (None, "a b c")])).collect()

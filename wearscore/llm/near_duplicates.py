@@ -8,8 +8,13 @@ hub, the member that shares most buckets with others, against the rest. This lin
 large groups of near copies with few pairs. Buckets that then still hold documents
 of several components are compared in full, block by block, except for members
 that the hub's component already holds. So no two documents that share a bucket
-stay uncompared unless they are linked. The work of this step grows with the square
-of a bucket only where its documents resemble each other too little to be linked.
+stay uncompared unless they are linked.
+
+A bucket of more than one block is split before that, since thousands of texts on one
+template fill it without being similar enough. Two similar sets always share one of
+their first shingles, whatever the order in which shingles are taken, if enough
+of them are looked at. Here those that the hub lacks come first, which are the ones
+outside the template, and only members that share one of these are compared.
 
 Every candidate link is decided on the two full shingle sets.
 """
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearscore.llm.graph import connected_components
@@ -115,21 +120,79 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _blocks(weight: Column) -> Column:
+    return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / BLOCK_SHINGLES)
+
+
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCS))
+
+
+def first_shingles(hashes: np.ndarray, hub: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles of a set that decide whom it meets, those outside ``hub`` first, and how many of them count for larger sets.
+
+    Of two sets that overlap by ``percent`` of their union, the larger one holds, among
+    all of its first shingles, one of those of the smaller one that count.
+    """
+    shared = hub[np.minimum(np.searchsorted(hub, hashes), len(hub) - 1)] == hashes
+    size = len(hashes)
+    least, least_of_larger = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+    return np.concatenate([hashes[~shared], hashes[shared]])[: size - least + 1], size - least_of_larger + 1
+
+
+def _split_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Replace buckets of more than one block by one for each first shingle that members of the same hub share.
+
+    ``rest`` is as for ``_block_pairs``, with the ``hub`` of each bucket.
+    """
+    sizes = rest.groupBy("bucket").agg((_blocks(_weight()) > 1).alias("large"), (F.min("component") < F.max("component")).alias("open"))
+    rest = rest.join(sizes.filter("open"), "bucket")
+    columns = ["bucket", "first", "n_shingles", "component", "linked", "passive"]
+    # Buckets with the same hub mostly hold the same members, which are split once.
+    members = rest.filter("large").select("hub", "first", "n_shingles", "component", "linked").distinct()
+    parts = members.groupBy("hub").agg(F.greatest(_blocks(_weight()), F.lit(1)).alias("parts"))
+    hubs = parts.join(sets.toDF("hub", "of_hub"), "hub").select("hub", "of_hub", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"))
+    members = members.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("first"), "parts") + 1).drop("parts")
+    members = members.join(sets.toDF("first", "hashes"), "first").join(hubs, ["hub", "part"]).drop("part")
+    kept = ["hub", "first", "n_shingles", "component", "linked"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                some = batch.slice(start, 256)
+                found = [first_shingles(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
+                         for pair in zip(some.column("hashes"), some.column("of_hub"))]
+                ends = np.cumsum([0] + [len(keys) for keys, _ in found]).astype(np.int32)
+                keys = np.concatenate([keys for keys, _ in found]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(some.column, kept), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys)), pa.array([n for _, n in found], pa.int32())],
+                    [*kept, "keys", "counting"])
+
+    types = ", ".join(f"{c} {members.schema[c].dataType.simpleString()}" for c in kept)
+    keyed = members.mapInArrow(split, f"{types}, keys array<long>, counting int").select(*kept, "counting", F.posexplode("keys").alias("place", "key"))
+    keyed = keyed.withColumn("bucket", F.xxhash64("hub", "key")).withColumn("passive", F.col("place") >= F.col("counting"))
+    return rest.filter("not large").withColumn("passive", F.lit(False)).select(columns).union(keyed.select(columns))
+
+
 def _block_pairs(rest: DataFrame) -> DataFrame:
     """Deal what the stars left open into pairs of blocks: (bucket, lower, upper, block, first, component).
 
-    ``rest`` has (bucket, first, n_shingles, component, linked), where ``linked`` tells
-    the members of the hub's component. These have blocks of their own, which only meet
-    blocks of the others. Each member appears once for each block that its own one meets.
+    ``rest`` has (bucket, first, n_shingles, component, linked, passive). Neither two
+    members of the hub's component (``linked``) nor two ``passive`` ones need to meet, so
+    each of the four sides has blocks of its own. Each member appears once for each
+    block that its own one meets.
     """
-    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCS))
-    blocks = lambda side: F.ceil(F.coalesce(F.sum(F.when(side, weight)), F.lit(0)) / BLOCK_SHINGLES)
+    rest = rest.withColumn("side", F.col("linked").cast("int") + 2 * F.col("passive").cast("int"))
     buckets = rest.groupBy("bucket").agg(
-        blocks(~F.col("linked")).alias("others"), blocks(F.col("linked")).alias("inside"),
-        (F.min("component") < F.max("component")).alias("open")).filter("open").drop("open")
+        *(_blocks(F.when(F.col("side") == side, _weight())).alias(f"blocks_{side}") for side in range(4)),
+        (F.min("component") < F.max("component")).alias("open"), F.min("passive").alias("idle")).filter("open and not idle").drop("open", "idle")
+    count = [F.col(f"blocks_{side}") for side in range(4)]
+    start = [sum(count[:side], F.lit(0).cast("long")) for side in range(4)]
     place = F.xxhash64("first")
-    block = F.when(F.col("linked"), F.col("others") + F.pmod(place, "inside")).otherwise(F.pmod(place, "others"))
-    meets = F.sequence(F.lit(0).cast("long"), F.col("others") + F.when(F.col("linked"), 0).otherwise(F.col("inside")) - 1)
+    block = F.coalesce(*(F.when(F.col("side") == side, start[side] + F.pmod(place, count[side])) for side in range(4)))
+    meets = F.concat(*(
+        F.when((F.col("side").bitwiseAND(side) == 0) & (count[side] > 0), F.sequence(start[side], start[side] + count[side] - 1))
+        .otherwise(F.array().cast("array<bigint>")) for side in range(4)))
     return rest.join(buckets, "bucket").withColumn("block", block).withColumn("other", F.explode(meets)).select(
         "bucket", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"), "block", "first", "component")
 
@@ -214,9 +277,10 @@ def near_duplicates(
     rest = stars.join(components.toDF("first", "own"), "first", "left").join(
         components.select(F.col("node").alias("hub_id"), F.col("component").alias("of_hub")), F.col("hub.first") == F.col("hub_id"), "left")
     rest = saved(rest.select(
-        "bucket", "first", "n_shingles", F.coalesce("own", "first").alias("component"),
+        "bucket", F.col("hub.first").alias("hub"), "first", "n_shingles", F.coalesce("own", "first").alias("component"),
         F.coalesce(F.col("own") == F.col("of_hub"), F.lit(False)).alias("linked")), "open-buckets")
-    found = saved(_block_links(_block_pairs(rest), sets, percent), "further-links")
+    split = saved(_split_buckets(rest, sets, percent), "split-buckets")
+    found = saved(_block_links(_block_pairs(split), sets, percent), "further-links")
     if not found.isEmpty():  # with the links found before, in their shortest form
         components = connected_components(found.union(components.filter("node != component")))
 
