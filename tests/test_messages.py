@@ -157,3 +157,19 @@ def test_scores_equal_plain_numpy_over_the_daily_rows(spark, sf0001, config_id,
             assert r["status"] == "ok" and r["fas"] == pytest.approx(want, rel=error, abs=error)
             assert r["timestamp"] == f"{window[-1][0]} 00:00:00"
     assert "ok" in seen
+
+
+def test_long_histories_are_joined_in_stretches(spark):
+    from wearscore.plans.publish import RECORD_KEYS, record_stretches, series_records
+    from wearscore.sources.tables import SCHEMAS, Tables
+
+    # Made-up readings of one account, delivered in no order; value i has id i.
+    readings = spark.sql("""select id reading_id, 'u' user_id, 'activities-steps' metric, '2026-03-01' date_time, string(id) value,
+        cast(null as map<string,string>) value_fields, timestamp_ntz'2026-03-01' ingested_at from range(2500) order by hash(id)""")
+    none = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("heart_days", "sleep_logs", "profiles")}
+    tables = Tables(spark, "").replaced(activity_readings=readings, **none)
+    assert record_stretches(series_records(tables)).count() == 3
+    (message,) = publish_messages(tables).collect()
+    (document,) = json.loads(message["value"])
+    assert [r["value"] for r in document.pop("activities-steps")] == [str(i) for i in range(2500)]
+    assert document == {"userid": "u"} | {key: [] for key in RECORD_KEYS if key != "activities-steps"}

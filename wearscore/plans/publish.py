@@ -2,18 +2,18 @@
 
 Plan:
 
-* each user's document is assembled from per-user aggregates -- one
-  ``groupBy(user_id)`` each over the (deduplicated) readings, heart days and
-  sleep logs, with records kept in id order -- joined on user_id to the
-  current profile;
+* every reading, heart day and sleep log becomes JSON text by itself, and each account's
+  records are joined in id order to stretches of at most a thousand;
 * users are numbered in byte order of user_id without a single-partition
   window: the ids are range-partitioned and sorted, each partition numbers its
   own rows, and a prefix sum over the per-partition counts (one row per
   partition) gives every partition its offset;
-* ten consecutive users form one message, a JSON array of their documents.
+* ten consecutive users form one message, a JSON array of their documents, put
+  together once from the stretches and the text between them.
 
 A document necessarily holds its user's whole history, so its size follows the
-user's row count; messages are bounded at ten documents.
+user's row count; messages are bounded at ten documents. Only their text is ever
+held whole, never their records one by one.
 """
 
 from __future__ import annotations
@@ -29,41 +29,31 @@ from wearscore.sources.tables import Tables
 from wearscore.streaming.state import new_state_dir
 
 USERS_PER_MESSAGE = 10
-_RECORDS = "array<map<string,string>>"
+RECORDS_PER_STRETCH = 1000
+#: The keys of a document that hold records, in their order.
+RECORD_KEYS = (*SERIES_NAMES, "heartrate", "sleep")
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def _by_id(pairs: Column) -> Column:
-    """Values of (i, v) pairs in ascending ``i`` (values may be maps, which have no order)."""
-    ordered = F.array_sort(
-        pairs, lambda a, b: F.when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0)
-    )
-    return F.transform(ordered, lambda p: p["v"])
-
-
-def _in_id_order(id_col: str, value: Column) -> Column:
-    """collect_list of ``value`` in ascending ``id_col`` order."""
-    return _by_id(F.collect_list(F.struct(F.col(id_col).alias("i"), value.alias("v"))))
+def _as_records(rows: DataFrame, place: Column, id_col: str, value: Column) -> DataFrame:
+    """user_id, place (of the record's key in the document), id and text of each row's record."""
+    return rows.select("user_id", place.cast("int").alias("place"), F.col(id_col).alias("id"), F.to_json(value, _KEEP_NULLS).alias("text"))
 
 
 def series_records(tables: Tables) -> DataFrame:
-    """user_id and, per series key, the user's records in reading_id order."""
-    readings = dedupe_readings(tables.activity_readings).filter(F.col("metric").isin(list(SERIES_NAMES)))
+    """One record per reading of the seven series."""
+    readings = dedupe_readings(tables.activity_readings.filter(F.col("metric").isin(list(SERIES_NAMES))))
     fields = F.map_filter("value_fields", lambda k, _: k != "dateTime")
     record = F.when(
         F.col("value_fields").isNotNull(),
         F.map_concat(F.create_map(F.lit("dateTime"), F.col("date_time")), fields),
     ).otherwise(F.create_map(F.lit("dateTime"), F.col("date_time"), F.lit("value"), F.col("value")))
-    aggs = []
-    for key in SERIES_NAMES:
-        pairs = F.collect_list(
-            F.when(F.col("metric") == key, F.struct(F.col("reading_id").alias("i"), record.alias("v")))
-        )
-        aggs.append(_by_id(pairs).alias(key))
-    return readings.groupBy("user_id").agg(*aggs)
+    place = F.array_position(F.array(*map(F.lit, RECORD_KEYS)), F.col("metric")) - 1
+    return _as_records(readings, place, "reading_id", record)
 
 
 def heart_records(tables: Tables) -> DataFrame:
-    """user_id, heartrate: one day object per heart_days row in id order."""
+    """One day object per heart_days row."""
     resting = F.when(
         F.col("resting_present"),
         F.create_map(F.lit("restingHeartRate"), F.col("resting_heart_rate")),
@@ -72,12 +62,12 @@ def heart_records(tables: Tables) -> DataFrame:
         F.array(F.struct(F.col("summary_date").alias("dateTime"), resting.alias("value"))).alias("activities-heart"),
         F.struct(F.col("samples").alias("dataset")).alias("activities-heart-intraday"),
     )
-    return tables.heart_days.groupBy("user_id").agg(_in_id_order("heart_day_id", obj).alias("heartrate"))
+    return _as_records(tables.heart_days, F.lit(RECORD_KEYS.index("heartrate")), "heart_day_id", obj)
 
 
 def sleep_records(tables: Tables) -> DataFrame:
-    """user_id, sleep: one log per sleep_logs row in id order."""
-    levels = F.try_parse_json(F.to_json("levels", {"ignoreNullFields": "false"}))
+    """One log per sleep_logs row."""
+    levels = F.try_parse_json(F.to_json("levels", _KEEP_NULLS))
     log = F.struct(
         F.col("date_of_sleep").alias("dateOfSleep"),
         F.col("is_main_sleep").alias("isMainSleep"),
@@ -85,11 +75,21 @@ def sleep_records(tables: Tables) -> DataFrame:
         F.col("efficiency").alias("efficiency"),
         levels.alias("levels"),
     )
-    return tables.sleep_logs.groupBy("user_id").agg(_in_id_order("log_id", log).alias("sleep"))
+    return _as_records(tables.sleep_logs, F.lit(RECORD_KEYS.index("sleep")), "log_id", log)
+
 
+def record_stretches(records: DataFrame, size: int = RECORDS_PER_STRETCH) -> DataFrame:
+    """Text of up to ``size`` consecutive records of one user and key, numbered by ``stretch`` in id order."""
+    in_order = Window.partitionBy("user_id", "place").orderBy("id")
+    numbered = records.withColumn("n", F.row_number().over(in_order) - 1)
+    stretches = numbered.groupBy("user_id", "place", F.floor(F.col("n") / size).cast("int").alias("stretch")).agg(
+        F.sort_array(F.collect_list(F.struct("n", "text"))).alias("found"))
+    text = F.array_join(F.transform("found", lambda r: r["text"]), ",")
+    return stretches.select("user_id", "place", "stretch", F.when(F.col("stretch") > 0, F.concat(F.lit(","), text)).otherwise(text).alias("text"))
 
-def user_documents(tables: Tables) -> DataFrame:
-    """user_id and doc, the user's document as JSON text."""
+
+def document_frames(tables: Tables, users: DataFrame) -> DataFrame:
+    """The text of each user's document around its records; each piece comes before the stretches of its place."""
     profile = current_profiles(tables.profiles).select(
         "user_id",
         F.struct(
@@ -99,27 +99,12 @@ def user_documents(tables: Tables) -> DataFrame:
             F.col("height").alias("height"),
         ).alias("user"),
     )
-    docs = (
-        all_users(tables)
-        .join(series_records(tables), "user_id", "left")
-        .join(heart_records(tables), "user_id", "left")
-        .join(sleep_records(tables), "user_id", "left")
-        .join(profile, "user_id", "left")
-    )
-    series = [
-        F.coalesce(F.col(f"`{k}`"), F.array().cast(_RECORDS)).alias(k) for k in SERIES_NAMES
-    ]
-    heart_type = docs.schema["heartrate"].dataType
-    sleep_type = docs.schema["sleep"].dataType
-    rest = [
-        *series,
-        F.coalesce("heartrate", F.array().cast(heart_type)).alias("heartrate"),
-        F.coalesce("sleep", F.array().cast(sleep_type)).alias("sleep"),
-    ]
-    keep_nulls = {"ignoreNullFields": "false"}
-    with_user = F.to_json(F.struct(F.col("user_id").alias("userid"), F.col("user"), *rest), keep_nulls)
-    without_user = F.to_json(F.struct(F.col("user_id").alias("userid"), *rest), keep_nulls)
-    return docs.select("user_id", F.when(F.col("user").isNotNull(), with_user).otherwise(without_user).alias("doc"))
+    userid = F.col("user_id").alias("userid")
+    known = F.when(F.col("user").isNotNull(), F.to_json(F.struct(userid, "user"), _KEEP_NULLS)).otherwise(F.to_json(F.struct(userid), _KEEP_NULLS))
+    start = F.concat(F.substring(known, F.lit(1), F.length(known) - 1), F.lit(f',"{RECORD_KEYS[0]}":['))
+    pieces = F.array(start, *(F.lit(f'],"{key}":[') for key in RECORD_KEYS[1:]), F.lit("]}"))
+    return users.join(profile, "user_id", "left").select(
+        "user_id", F.posexplode(pieces).alias("place", "text")).select("user_id", "place", F.lit(-1).alias("stretch"), "text")
 
 
 def number_in_order(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -147,14 +132,14 @@ def number_in_order(df: DataFrame, key: str, partitions: int) -> DataFrame:
 def publish_messages(tables: Tables, users_per_message: int = USERS_PER_MESSAGE) -> DataFrame:
     """msg_id (0-based group number) and value, a JSON array of the group's documents."""
     partitions = int(tables.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Only the ids are numbered (that plan is read twice); documents join on them.
-    numbered = number_in_order(all_users(tables), "user_id", partitions).join(
-        user_documents(tables), "user_id"
-    )
-    grouped = numbered.groupBy(F.floor(F.col("idx") / users_per_message).cast("long").alias("msg_id")).agg(
-        F.sort_array(F.collect_list(F.struct("idx", "doc"))).alias("docs")
-    )
-    value = F.concat(F.lit("["), F.array_join(F.transform("docs", lambda d: d["doc"]), ", "), F.lit("]"))
+    numbered = number_in_order(all_users(tables), "user_id", partitions)
+    records = series_records(tables).unionByName(heart_records(tables)).unionByName(sleep_records(tables))
+    pieces = document_frames(tables, numbered.select("user_id")).unionByName(record_stretches(records))
+    opens = (F.col("place") == 0) & (F.col("stretch") == -1) & (F.col("idx") % users_per_message > 0)
+    text = F.when(opens, F.concat(F.lit(", "), F.col("text"))).otherwise(F.col("text"))
+    grouped = pieces.join(numbered, "user_id").groupBy(F.floor(F.col("idx") / users_per_message).cast("long").alias("msg_id")).agg(
+        F.sort_array(F.collect_list(F.struct("idx", "place", "stretch", text.alias("text")))).alias("pieces"))
+    value = F.concat(F.lit("["), F.array_join(F.transform("pieces", lambda p: p["text"]), ""), F.lit("]"))
     return grouped.select("msg_id", value.alias("value"))
 
 
