@@ -163,3 +163,18 @@ def test_latest_result_per_userid_is_most_recent(spark, sf0001):
     )
     want = ranked.filter("r = 1").select(*got.columns)
     assert assert_frames_equal(got, want, ["userid"]) > 0
+
+
+def test_merging_a_small_batch_starts_few_jobs(spark, scratch):
+    # Made-up readings: the same account, one delivery a day, each with one that cannot be read.
+    batch = lambda d: spark.createDataFrame(
+        [(10 * d + i, "u", "activities-calories", f"2026-03-0{d - i}", value, None, datetime(2026, 3, d)) for i, value in enumerate(("1", "2", "x"))],
+        stream_daily.INPUTS["activity_readings"])
+    store = stream_daily.DailyFeatureStore(spark, f"{scratch}/store", 2026, buckets=2)
+    store.merge(3, activity_readings=batch(3))
+    spark.sparkContext.setJobGroup("second merge", "second merge")
+    store.merge(4, activity_readings=batch(4))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("second merge")) <= 8
+    assert sorted((r["reading_id"], r["reason"]) for r in store.quarantine().collect()) == [(32, "bad_value"), (42, "bad_value")]
+    assert {str(r["day"])[-1]: r["calories_mean"] for r in store.daily().collect()} == {"2": 2.0, "3": 1.5, "4": 1.0}
