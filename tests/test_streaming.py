@@ -178,3 +178,16 @@ def test_merging_a_small_batch_starts_few_jobs(spark, scratch):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("second merge")) <= 8
     assert sorted((r["reading_id"], r["reason"]) for r in store.quarantine().collect()) == [(32, "bad_value"), (42, "bad_value")]
     assert {str(r["day"])[-1]: r["calories_mean"] for r in store.daily().collect()} == {"2": 2.0, "3": 1.5, "4": 1.0}
+
+
+def test_late_readings_of_a_month_are_written_by_week(spark, scratch):
+    # Made-up readings: two accounts, one a day each; then one of them sends more for every day, and one reading again.
+    rows = lambda users, first: [(first + 100 * u + d, f"u{u}", "activities-calories", f"2026-03-{d:02d}", str(first + d), None, datetime(2026, 4, 1)) for u in users for d in range(2, 30)]
+    table = lambda found: spark.createDataFrame(found, stream_daily.INPUTS["activity_readings"])
+    store = stream_daily.DailyFeatureStore(spark, f"{scratch}/store", 2026, buckets=2)
+    store.merge(0, activity_readings=table(rows((1, 2), 0)))
+    before = set(Path(scratch).glob("store/**/*.parquet"))
+    store.merge(1, activity_readings=table(rows((1,), 1000) + rows((1,), 0)[:1]))
+    assert 0 < len(set(Path(scratch).glob("store/**/*.parquet")) - before) <= 8
+    means = {(r["user_id"], r["day"].day): r["calories_mean"] for r in store.daily().collect()}
+    assert means == {(f"u{u}", d): d + (500 if u == 1 else 0) for u in (1, 2) for d in range(2, 30)}
