@@ -111,3 +111,14 @@ def test_networks_of_any_depth_equal_plain_numpy(spark):
     score = network_score(F.col("v"), [(w.ravel().tolist(), b.tolist()) for w, b in layers])
     got = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "i int, v array<double>").orderBy("i").select(score).collect()
     assert np.allclose([r[0] for r in got], want[:, 0])
+
+
+def test_many_small_results_are_written_by_many_tasks(spark, sf0001, scratch):
+    # Made-up uploads without users: their results are tiny.
+    for i in range(40):
+        put(Path(scratch) / "inbox", f"upload {i}", b"[]")
+    jobs.take_in_folder(spark, f"{scratch}/inbox", sf0001, f"{scratch}/out")
+    jobs.write_folder_results(spark, f"{scratch}/inbox", sf0001, f"{scratch}/once")
+    for written in (list(Path(scratch).glob("out/results/*/file=*/part-*")), list(Path(scratch).glob("once/file=*/part-*"))):
+        assert len(written) == 40 and {p.read_text() for p in written} == {"[]\n"}
+        assert len({p.name.split("-")[1] for p in written}) > 1

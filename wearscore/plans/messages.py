@@ -176,6 +176,15 @@ def pack_results(scored: DataFrame) -> DataFrame:
     return packed.select("msg_id", as_json.alias("result"))
 
 
+def results_by_file(scored: DataFrame) -> DataFrame:
+    """The packed results of upload files (file, result), dealt over many tasks to be written one file each.
+
+    Their number makes the work, not their size, so the number of tasks is given: by size, one task would write them all.
+    """
+    tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pack_results(scored).withColumnRenamed("msg_id", "file").repartition(tasks)
+
+
 def latest_result_per_userid(results: DataFrame, messages: DataFrame) -> DataFrame:
     """The result of each non-null userid's most recent message, whatever its status.
 
@@ -226,4 +235,4 @@ def write_results_per_file(files: DataFrame, config: ModelConfig, folder: str) -
     """
     from wearscore.sources.message_files import as_messages
 
-    pack_results(scored_users(as_messages(files), config)).withColumnRenamed("msg_id", "file").write.partitionBy("file").text(folder)
+    results_by_file(scored_users(as_messages(files), config)).write.partitionBy("file").text(folder)

@@ -31,9 +31,11 @@ def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and status.getLen() == 0 and name.endswith(FILE_SUFFIX):
-            names.append(name)
+        # Each question is a call into the JVM, so most files are asked for their length only.
+        if status.getLen() == 0 and status.isFile():
+            name = status.getPath().getName()
+            if name.endswith(FILE_SUFFIX):
+                names.append(name)
     return names
 
 

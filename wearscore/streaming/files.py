@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearscore.config import ModelConfig
-from wearscore.plans.messages import pack_results, scored_users
+from wearscore.plans.messages import results_by_file, scored_users
 from wearscore.sources.message_files import FILE_SUFFIX, as_messages, empty_file_names, file_texts
 from wearscore.streaming.state import finish_batch, read_finished, write_batch
 
@@ -53,8 +53,7 @@ def intake_files(stream: DataFrame, folder: str, config: ModelConfig, out_dir: s
         scored = scored_users(as_messages(file_texts(batch)), config).persist()
         try:
             write_batch(file_outcomes(scored), f"{out_dir}/files", batch_id)
-            results = pack_results(scored).select(F.col("msg_id").alias("file"), "result")
-            write_batch(results, f"{out_dir}/results", batch_id, "text", ["file"])
+            write_batch(results_by_file(scored), f"{out_dir}/results", batch_id, "text", ["file"])
         finally:
             scored.unpersist()
         empty = [(name.removesuffix(FILE_SUFFIX), "not_json", 0, 0) for name in empty_file_names(spark, folder)]
