@@ -191,3 +191,19 @@ def test_late_readings_of_a_month_are_written_by_week(spark, scratch):
     assert 0 < len(set(Path(scratch).glob("store/**/*.parquet")) - before) <= 8
     means = {(r["user_id"], r["day"].day): r["calories_mean"] for r in store.daily().collect()}
     assert means == {(f"u{u}", d): d + (500 if u == 1 else 0) for u in (1, 2) for d in range(2, 30)}
+
+
+def test_merging_reads_a_batch_of_readings_twice(spark, sf0001, scratch):
+    # Once for its accounts, once for the readings: each time the whole batch is read from its stream.
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    readings = Tables(spark, sf0001).activity_readings
+    store = jobs.new_store(spark, sf0001, with_scores=True)
+    store.merge(0, activity_readings=readings.mapInArrow(counted, readings.schema))
+    assert rows_read.value == 2 * readings.count()
+    assert store.scores().count() == readings.select("user_id").distinct().count()
